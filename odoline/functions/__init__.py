@@ -2,6 +2,7 @@
 
 from odoline.functions.columns import (
     all_not_null,
+    ascending_order,
     day_first_date,
     days_between,
     decimal_text_is_valid,
@@ -12,6 +13,7 @@ from odoline.functions.columns import (
 
 __all__ = [
     "all_not_null",
+    "ascending_order",
     "day_first_date",
     "days_between",
     "decimal_text_is_valid",

@@ -28,6 +28,15 @@ TERM = SUBSCRIPTION + ("activated_on", "expires_on")
 # Columns that break ties between snapshots of one vehicle taken on one day.
 TIE = ("snapshot_date", "ingest_run", "ingest_file")
 
+# Last tie-breakers of ordered windows, used where present: rows equal in
+# all of them are exact copies, so ``lag``/``lead`` results are repeatable.
+ROW_TIE = (
+    "provider", "plate", "enrolled_on", "activated_on", "expires_on", "revoked_on", "reactivated_on",
+    "km_a1_u_eco", "km_a1_u_noeco", "km_a1_a_eco", "km_a1_a_noeco", "km_a1_e",
+    "km_a2_u_eco", "km_a2_u_noeco", "km_a2_a_eco", "km_a2_a_noeco", "km_a2_e",
+    "limit_reached_on", "km_allowance", "threshold", "ingest_week", "ingest_date",
+)
+
 # The five text dates of a snapshot, day first.
 TEXT_DATES = ("enrolled_on", "activated_on", "expires_on", "revoked_on", "reactivated_on")
 

@@ -18,10 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.functions import days_between
-from odoline.model import DEFAULT_RULES, SUBSCRIPTION, TIE, Rules
+from odoline.functions import ascending_order, days_between
+from odoline.model import DEFAULT_RULES, ROW_TIE, SUBSCRIPTION, TIE, Rules
 
-_NULL_DATE = F.lit(None).cast("date")
+
+def _null_date() -> Column:
+    return F.lit(None).cast("date")
 
 
 def flag_revocation(df: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def flag_revocation(df: DataFrame) -> DataFrame:
     return df.withColumn("revocation_flag", F.col("revoked_on").isNotNull().cast("int"))
 
 
-def revocation_order() -> list[Column]:
-    return [F.col("revoked_on").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in TIE]
+def revocation_order(columns: Sequence[str]) -> list[Column]:
+    return ascending_order(("revoked_on", *TIE), columns, ROW_TIE)
 
 
-def by_revocation(keys: Sequence[str] = SUBSCRIPTION):
-    return Window.partitionBy(*keys).orderBy(*revocation_order())
+def by_revocation(columns: Sequence[str], keys: Sequence[str] = SUBSCRIPTION):
+    return Window.partitionBy(*keys).orderBy(*revocation_order(columns))
 
 
 def _debounced(prev_revoked: Column, rules: Rules) -> Column:
@@ -47,17 +49,17 @@ def _moving(prev_lifetime: Column) -> Column:
 
 def debounce_revocations(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clear a revocation at most ``debounce_days`` after the previous row's revocation."""
-    prev = F.lag("revoked_on").over(by_revocation(keys))
+    prev = F.lag("revoked_on").over(by_revocation(df.columns, keys))
     return df.withColumn(
-        "revoked_on", F.when(F.coalesce(_debounced(prev, rules), F.lit(False)), _NULL_DATE).otherwise(F.col("revoked_on"))
+        "revoked_on", F.when(F.coalesce(_debounced(prev, rules), F.lit(False)), _null_date()).otherwise(F.col("revoked_on"))
     )
 
 
 def clear_revocation_if_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
     """Clear a revocation when lifetime distance grew since the previous row."""
-    prev = F.lag("km_lifetime").over(by_revocation(keys))
+    prev = F.lag("km_lifetime").over(by_revocation(df.columns, keys))
     return df.withColumn(
-        "revoked_on", F.when(F.coalesce(_moving(prev), F.lit(False)), _NULL_DATE).otherwise(F.col("revoked_on"))
+        "revoked_on", F.when(F.coalesce(_moving(prev), F.lit(False)), _null_date()).otherwise(F.col("revoked_on"))
     )
 
 
@@ -67,11 +69,11 @@ def debounce_and_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules
     Applying them one after the other would re-sort on a column the first
     one changed and give another answer.
     """
-    w = by_revocation(keys)
+    w = by_revocation(df.columns, keys)
     prev_revoked = F.lag("revoked_on").over(w)
     prev_lifetime = F.lag("km_lifetime").over(w)
     cleared = F.coalesce(_debounced(prev_revoked, rules), F.lit(False)) | F.coalesce(_moving(prev_lifetime), F.lit(False))
-    return df.withColumn("revoked_on", F.when(cleared, _NULL_DATE).otherwise(F.col("revoked_on")))
+    return df.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on")))
 
 
 def earliest_enrollment(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
@@ -84,17 +86,15 @@ def earliest_enrollment(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> Da
     return df.withColumn("enrolled_on", F.min("enrolled_on").over(w))
 
 
-def term_order() -> list[Column]:
-    return [F.col("activated_on").asc_nulls_first(), F.col("revoked_on").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in TIE
-    ]
+def term_order(columns: Sequence[str]) -> list[Column]:
+    return ascending_order(("activated_on", "revoked_on", *TIE), columns, ROW_TIE)
 
 
 def clear_revocation_at_renewal(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
     """Clear a revocation dated on the next row's activation: a renewal, not a revocation."""
-    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*term_order()))
+    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*term_order(df.columns)))
     return df.withColumn(
-        "revoked_on", F.when(F.col("revoked_on") == nxt, _NULL_DATE).otherwise(F.col("revoked_on"))
+        "revoked_on", F.when(F.col("revoked_on") == nxt, _null_date()).otherwise(F.col("revoked_on"))
     )
 
 

@@ -14,18 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.functions import all_not_null, days_between, null_safe_equal
-from odoline.model import DEFAULT_RULES, SUBSCRIPTION, TERM_STATE, TIE, Rules
+from odoline.functions import all_not_null, ascending_order, days_between
+from odoline.model import DEFAULT_RULES, ROW_TIE, SUBSCRIPTION, TERM_STATE, TIE, Rules
 
 
 def term_length() -> Column:
     return days_between("expires_on", "activated_on")
 
 
-def served_order() -> list[Column]:
-    return [F.col("revoked_on").asc_nulls_first(), F.col("activated_on").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in TIE
-    ]
+def served_order(columns: Sequence[str]) -> list[Column]:
+    return ascending_order(("revoked_on", "activated_on", *TIE), columns, ROW_TIE)
 
 
 def served_days_from(next_activation: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -44,7 +42,7 @@ def served_days(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules
     reported late (up to ``late_report_days``).  Unrevoked: the full term when
     the next row's activation is strictly after expiry, else NULL.
     """
-    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*served_order()))
+    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*served_order(df.columns)))
     return df.withColumn("next_activation", nxt).withColumn(
         "served_days", served_days_from(F.col("next_activation"), rules)
     )
@@ -163,5 +161,4 @@ __all__ = [
     "count_terms",
     "served_days",
     "term_completion",
-    "null_safe_equal",
 ]

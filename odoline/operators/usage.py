@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.model import COUNTER_PREFIX, DEFAULT_RULES, TIE, TOTALS, VEHICLE, Rules
+from odoline.functions import ascending_order
+from odoline.model import COUNTER_PREFIX, DEFAULT_RULES, ROW_TIE, TIE, TOTALS, VEHICLE, Rules
 
 
 def total_expressions(prefix: str = COUNTER_PREFIX, scale: int = 2) -> dict[str, Column]:
@@ -35,18 +36,18 @@ def distance_totals(df: DataFrame, prefix: str = COUNTER_PREFIX, scale: int = 2)
     return df.withColumns(total_expressions(prefix, scale))
 
 
-def time_order(value: str = "km_tot") -> list[Column]:
-    """Row order within a vehicle: extract date, then load columns, then reading."""
-    return [F.col(c).asc_nulls_first() for c in (*TIE, value)]
+def time_order(columns: Sequence[str], value: str = "km_tot") -> list[Column]:
+    """Row order within a vehicle: extract date, load columns, reading, then the row itself."""
+    return ascending_order((*TIE, value), columns, ROW_TIE)
 
 
-def by_time(keys: Sequence[str] = VEHICLE, value: str = "km_tot"):
-    return Window.partitionBy(*keys).orderBy(*time_order(value))
+def by_time(columns: Sequence[str], keys: Sequence[str] = VEHICLE, value: str = "km_tot"):
+    return Window.partitionBy(*keys).orderBy(*time_order(columns, value))
 
 
 def reading_delta(df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot") -> DataFrame:
     """``prev_km_tot`` (0 for a vehicle's first row) and the unrounded ``km_delta``."""
-    prev = F.lag(value, 1, 0.0).over(by_time(keys, value))
+    prev = F.lag(value, 1, 0.0).over(by_time(df.columns, keys, value))
     return df.withColumn("prev_km_tot", prev.cast("double")).withColumn(
         "km_delta", F.col(value) - F.col("prev_km_tot")
     )
