@@ -34,7 +34,7 @@ ROW_TIE = (
     "provider", "plate", "enrolled_on", "activated_on", "expires_on", "revoked_on", "reactivated_on",
     "km_a1_u_eco", "km_a1_u_noeco", "km_a1_a_eco", "km_a1_a_noeco", "km_a1_e",
     "km_a2_u_eco", "km_a2_u_noeco", "km_a2_a_eco", "km_a2_a_noeco", "km_a2_e",
-    "limit_reached_on", "km_allowance", "threshold", "ingest_week", "ingest_date",
+    "limit_reached_on", "km_allowance", "threshold", "ingest_week", "ingest_date", "copy_no",
 )
 
 # The five text dates of a snapshot, day first.

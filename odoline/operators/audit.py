@@ -1,0 +1,47 @@
+"""Why each reported revocation was cleared, or that it survived.
+
+Runs the status job's row cleaning and history rules with the revocation
+recorded after every rule, so reviewers can see which rule voided it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from odoline.model import DEFAULT_RULES, SUBSCRIPTION, VEHICLE, Rules
+from odoline.operators import cleaning, revocations, usage
+
+
+def revocation_audit(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per kept snapshot row with a reported revocation, and the rule that cleared it."""
+    rows = (
+        raw.withColumn("revoked_text", F.col("revoked_on"))
+        .transform(cleaning.require_fields)
+        .transform(cleaning.parse_dates)
+        .withColumn("revoked_parsed", F.col("revoked_on"))
+        .transform(cleaning.clear_same_day_revocation)
+        .withColumn("after_same_day", F.col("revoked_on"))
+        .transform(cleaning.clear_reactivated_revocation, rules)
+        .withColumn("after_reactivation", F.col("revoked_on"))
+        .transform(cleaning.filter_valid_terms, rules)
+        .transform(cleaning.parse_counters, scale=rules.scale)
+        .transform(cleaning.prefix_counters)
+        .transform(usage.distance_totals, scale=rules.scale)
+        .transform(cleaning.fill_numeric_nulls)
+        .transform(usage.vehicle_usage, VEHICLE, rules)
+        .transform(revocations.repair_history, SUBSCRIPTION, rules, True)
+    )
+    reason = (
+        F.when(F.col("revoked_parsed").isNull(), "unreadable")
+        .when(F.col("after_same_day").isNull(), "same_day")
+        .when(F.col("after_reactivation").isNull(), "reactivated")
+        .when(F.col("debounce_fired"), "debounce")
+        .when(F.col("moving_fired"), "moving")
+        .when(F.col("revoked_on").isNull(), "renewal")
+        .otherwise("kept")
+    )
+    return rows.where(F.col("revoked_text").isNotNull()).select(
+        "vehicle_id", "provider", "snapshot_date", "ingest_run", "ingest_file",
+        "revoked_text", F.col("revoked_parsed").alias("revoked_on"), reason.alias("reason"),
+    )

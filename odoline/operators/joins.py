@@ -1,0 +1,41 @@
+"""Join helpers.
+
+``join_checked`` broadcasts the small side only after counting it against a
+row limit; beyond the limit it falls back to a shuffle join, so a dimension
+table that grows unexpectedly cannot exhaust executor memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one row past it)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``small`` into ``big``: broadcast when its size is checked small, else shuffle."""
+    right = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(right, on, how)
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond

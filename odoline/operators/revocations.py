@@ -63,17 +63,25 @@ def clear_revocation_if_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION
     )
 
 
-def debounce_and_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def debounce_and_moving(
+    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, keep_flags: bool = False
+) -> DataFrame:
     """Both rules in one projection, each reading the uncleared previous row.
 
     Applying them one after the other would re-sort on a column the first
-    one changed and give another answer.
+    one changed and give another answer.  With ``keep_flags`` the result also
+    says which rule fired (``debounce_fired``, ``moving_fired``).
     """
     w = by_revocation(df.columns, keys)
-    prev_revoked = F.lag("revoked_on").over(w)
-    prev_lifetime = F.lag("km_lifetime").over(w)
-    cleared = F.coalesce(_debounced(prev_revoked, rules), F.lit(False)) | F.coalesce(_moving(prev_lifetime), F.lit(False))
-    return df.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on")))
+    flagged = df.withColumns(
+        {
+            "debounce_fired": F.coalesce(_debounced(F.lag("revoked_on").over(w), rules), F.lit(False)),
+            "moving_fired": F.coalesce(_moving(F.lag("km_lifetime").over(w)), F.lit(False)),
+        }
+    )
+    cleared = F.col("debounce_fired") | F.col("moving_fired")
+    out = flagged.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on")))
+    return out if keep_flags else out.drop("debounce_fired", "moving_fired")
 
 
 def earliest_enrollment(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
@@ -98,10 +106,12 @@ def clear_revocation_at_renewal(df: DataFrame, keys: Sequence[str] = SUBSCRIPTIO
     )
 
 
-def repair_history(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def repair_history(
+    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, keep_flags: bool = False
+) -> DataFrame:
     """Clean rows with ``km_lifetime`` to HISTORY rows, rules applied in order."""
     return (
-        df.transform(debounce_and_moving, keys, rules)
+        df.transform(debounce_and_moving, keys, rules, keep_flags)
         .transform(earliest_enrollment, keys)
         .transform(clear_revocation_at_renewal, keys)
     )

@@ -36,6 +36,19 @@ def distance_totals(df: DataFrame, prefix: str = COUNTER_PREFIX, scale: int = 2)
     return df.withColumns(total_expressions(prefix, scale))
 
 
+def number_copies(df: DataFrame, keys: Sequence[str] = VEHICLE) -> DataFrame:
+    """``copy_no`` 1, 2, ... over exact copies of a row (equal in every column but this one).
+
+    Used as the last tie-breaker of the ordered windows, so the first copy
+    is first in every order and the job's result does not depend on which
+    copy a shuffle delivers first.  The partition columns include the
+    vehicle columns, so rows clustered by vehicle need no further exchange.
+    """
+    cols = list(keys) + [c for c in df.columns if c not in keys]
+    w = Window.partitionBy(*cols).orderBy(F.lit(1))
+    return df.withColumn("copy_no", F.row_number().over(w))
+
+
 def time_order(columns: Sequence[str], value: str = "km_tot") -> list[Column]:
     """Row order within a vehicle: extract date, load columns, reading, then the row itself."""
     return ascending_order((*TIE, value), columns, ROW_TIE)

@@ -34,7 +34,7 @@ from odoline.operators.terms import (
     completion_ratio,
     served_days,
 )
-from odoline.operators.usage import distance_totals, vehicle_usage
+from odoline.operators.usage import distance_totals, number_copies, vehicle_usage
 
 
 def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,9 +48,14 @@ def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def by_vehicle(clean: DataFrame) -> DataFrame:
+    """Cluster rows by vehicle once, and number exact copies, for all per-vehicle steps."""
+    return clean.repartition(*VEHICLE).transform(number_copies, VEHICLE)
+
+
 def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """CLEAN rows with ``prev_km_tot``, ``km_delta``, ``km_increment`` and ``km_lifetime``."""
-    return clean_with_totals(raw, rules).transform(vehicle_usage, VEHICLE, rules)
+    return by_vehicle(clean_with_totals(raw, rules)).transform(vehicle_usage, VEHICLE, rules)
 
 
 def history_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -30,7 +30,7 @@ _ROW_TIE = [
     "provider", "plate", "enrolled_on", "activated_on", "expires_on", "revoked_on", "reactivated_on",
     "km_a1_u_eco", "km_a1_u_noeco", "km_a1_a_eco", "km_a1_a_noeco", "km_a1_e",
     "km_a2_u_eco", "km_a2_u_noeco", "km_a2_a_eco", "km_a2_a_noeco", "km_a2_e",
-    "limit_reached_on", "km_allowance", "threshold", "ingest_week", "ingest_date",
+    "limit_reached_on", "km_allowance", "threshold", "ingest_week", "ingest_date", "copy_no",
 ]
 
 
@@ -103,10 +103,16 @@ counters AS (
     coalesce(ingest_week, 0) AS ingest_week, coalesce(ingest_run, 0) AS ingest_run
   FROM clean
 ),
-totals AS (
+numbered AS (
   SELECT *, {", ".join(f"{_sum(v)} AS {k}" for k, v in _TOTALS.items())}
   FROM counters
 ),
+totals AS (
+  SELECT *, row_number() OVER (PARTITION BY {_PASS}, enrolled_on, activated_on, expires_on, revoked_on,
+      reactivated_on, {", ".join("km_" + c for c in _COUNTERS)}, km_allowance, threshold, ingest_week, ingest_run
+  ) AS copy_no
+  FROM numbered
+),
 delta AS (
   SELECT *,
     lag(km_tot, 1, 0.0) OVER (PARTITION BY {_VEH} ORDER BY {_TIE}, km_tot NULLS FIRST, {_tail()}) AS prev_km_tot

@@ -1,0 +1,71 @@
+"""A table kept as vehicle buckets, so updates rewrite only the buckets they touch.
+
+Rows are spread over ``buckets`` folders by a hash of their key columns.
+A small manifest (one row per bucket: bucket number and folder) says which
+folder is current for each bucket; it is itself a versioned stage, so an
+update writes the new bucket folders first and then switches the manifest
+in one step.  Readers of the previous manifest keep a consistent table,
+and nothing written earlier is deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from odoline.sources.tables import new_version, read_stage, write_stage
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write ``df`` as bucket folders of a new version; returns its manifest rows."""
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/data/version={new_version()}"
+    tagged = df.withColumn("_bucket", bucket_of(keys, buckets))
+    tagged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+    written = spark.read.parquet(path).select("_bucket").distinct()
+    return written.select(
+        F.col("_bucket").alias("bucket"), F.concat(F.lit(path + "/_bucket="), F.col("_bucket").cast("string")).alias("path")
+    )
+
+
+def write_bucketed(df: DataFrame, folder: str, keys: Sequence[str], buckets: int = 64) -> None:
+    """Write the whole table as a new version."""
+    manifest = _write_buckets(df, folder, keys, buckets).withColumn("buckets", F.lit(buckets))
+    write_stage(manifest, f"{folder.rstrip('/')}/_manifest")
+
+
+def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the table."""
+    paths = [r["path"] for r in read_stage(spark, f"{folder.rstrip('/')}/_manifest").select("path").collect()]
+    return spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def replace_buckets(
+    spark: SparkSession, folder: str, keys: Sequence[str], affected_keys: DataFrame, recompute
+) -> list[int]:
+    """Rewrite the buckets that hold any of ``affected_keys``; returns their numbers.
+
+    ``recompute`` gets the distinct affected keys and returns their new rows.
+    Rows of other keys in a touched bucket are carried over from the current
+    version; untouched buckets keep their folders.
+    """
+    manifest = read_stage(spark, f"{folder.rstrip('/')}/_manifest")
+    buckets = manifest.select(F.max("buckets")).first()[0]
+    affected = affected_keys.select(*keys).distinct().withColumn("_bucket", bucket_of(keys, buckets))
+    touched = sorted(r["_bucket"] for r in affected.select("_bucket").distinct().collect())
+    if not touched:
+        return []
+    current = read_bucketed(spark, folder).withColumn("_bucket", bucket_of(keys, buckets))
+    cond = [current[k].eqNullSafe(affected[k]) for k in keys]
+    kept = current.where(F.col("_bucket").isin(touched)).join(affected, cond, "left_anti").drop("_bucket")
+    fresh = recompute(affected.drop("_bucket"))
+    new_rows = _write_buckets(kept.unionByName(fresh), folder, keys, buckets)
+    untouched = manifest.where(~F.col("bucket").isin(touched)).select("bucket", "path")
+    write_stage(untouched.unionByName(new_rows).withColumn("buckets", F.lit(buckets)), f"{folder.rstrip('/')}/_manifest")
+    return touched

@@ -56,13 +56,13 @@ def scan_snapshots(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
 
 
 def write_stage(df: DataFrame, folder: str) -> str:
     """Save an intermediate result under ``folder`` as its new current version."""
-    version = _new_version()
+    version = new_version()
     path = f"{folder.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     spark = df.sparkSession
@@ -96,7 +96,7 @@ def publish_table(df: DataFrame, name: str, root: str | None = None, fmt: str =
     db, table = name.split(".", 1)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = f"{root}/{db}.db/{table}/version={_new_version()}"
+    path = f"{root}/{db}.db/{table}/version={new_version()}"
     df.write.mode("errorifexists").format(fmt).save(path)
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Type").first()
@@ -117,3 +117,24 @@ def publish_dated_table(df: DataFrame, db: str, prefix: str, as_of: dt.date, roo
     return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), F.col("row_count")
     )
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set under the shared work folder only when unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` reliably in the checkpoint folder and start a fresh plan from it.
+
+    The files live in the shared checkpoint folder, so a lost executor does
+    not force recomputation of the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

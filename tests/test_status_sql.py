@@ -39,14 +39,7 @@ STEPS = [
 ]
 
 
-# Values that exact copies of a snapshot may share out among themselves.
-COPY_DERIVED = {
-    "select_status_columns": ["km_increment", "term_count", "revocation_count", "completion_ratio"],
-    "subscription_status": ["km_increment", "revoked_on", "enrolled_on", "term_count", "revocation_count", "completion_ratio"],
-}
-
-
 @pytest.mark.parametrize("step", STEPS)
 def test_step_matches_sql(spark, medium_dir, step):
     df = getattr(jobs, step)(spark, medium_dir)
-    assert_same_rows(df, medium_dir, getattr(status_sql, step.upper()), derived=COPY_DERIVED.get(step))
+    assert_same_rows(df, medium_dir, getattr(status_sql, step.upper()))
