@@ -7,6 +7,7 @@ from odoline.functions.columns import (
     days_between,
     decimal_text_is_valid,
     null_safe_equal,
+    order_names,
     parse_decimal_text,
     round_half_up,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "days_between",
     "decimal_text_is_valid",
     "null_safe_equal",
+    "order_names",
     "parse_decimal_text",
     "round_half_up",
 ]

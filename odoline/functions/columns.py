@@ -65,10 +65,14 @@ def null_safe_equal(left, right, columns: Iterable[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def order_names(leading, available, tail=()) -> list[str]:
+    """Sort columns: ``leading``, then those ``tail`` columns that are present."""
+    return list(leading) + [c for c in tail if c in available and c not in leading]
+
+
 def ascending_order(leading, available, tail=()) -> list[Column]:
     """Ascending, NULLs-first sort keys: ``leading``, then the ``tail`` columns present."""
-    keys = list(leading) + [c for c in tail if c in available and c not in leading]
-    return [F.col(c).asc_nulls_first() for c in keys]
+    return [F.col(c).asc_nulls_first() for c in order_names(leading, available, tail)]
 
 
 def all_not_null(columns: Iterable[str]) -> Column:

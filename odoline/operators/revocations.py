@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.functions import ascending_order, days_between
+from odoline.functions import ascending_order, days_between, order_names
 from odoline.model import DEFAULT_RULES, ROW_TIE, SUBSCRIPTION, TIE, Rules
+from odoline.operators.sequences import WINDOWS
 
 
 def _null_date() -> Column:
@@ -31,6 +32,10 @@ def flag_revocation(df: DataFrame) -> DataFrame:
     return df.withColumn("revocation_flag", F.col("revoked_on").isNotNull().cast("int"))
 
 
+def revocation_columns(columns: Sequence[str]) -> list[str]:
+    return order_names(("revoked_on", *TIE), columns, ROW_TIE)
+
+
 def revocation_order(columns: Sequence[str]) -> list[Column]:
     return ascending_order(("revoked_on", *TIE), columns, ROW_TIE)
 
@@ -64,7 +69,11 @@ def clear_revocation_if_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION
 
 
 def debounce_and_moving(
-    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, keep_flags: bool = False
+    df: DataFrame,
+    keys: Sequence[str] = SUBSCRIPTION,
+    rules: Rules = DEFAULT_RULES,
+    keep_flags: bool = False,
+    steps=WINDOWS,
 ) -> DataFrame:
     """Both rules in one projection, each reading the uncleared previous row.
 
@@ -72,46 +81,47 @@ def debounce_and_moving(
     one changed and give another answer.  With ``keep_flags`` the result also
     says which rule fired (``debounce_fired``, ``moving_fired``).
     """
-    w = by_revocation(df.columns, keys)
-    flagged = df.withColumns(
+    prev = {"_prev_revoked_on": ("revoked_on", -1, None), "_prev_km_lifetime": ("km_lifetime", -1, None)}
+    flagged = steps.shifted(df, keys, revocation_columns(df.columns), prev).withColumns(
         {
-            "debounce_fired": F.coalesce(_debounced(F.lag("revoked_on").over(w), rules), F.lit(False)),
-            "moving_fired": F.coalesce(_moving(F.lag("km_lifetime").over(w)), F.lit(False)),
+            "debounce_fired": F.coalesce(_debounced(F.col("_prev_revoked_on"), rules), F.lit(False)),
+            "moving_fired": F.coalesce(_moving(F.col("_prev_km_lifetime")), F.lit(False)),
         }
     )
     cleared = F.col("debounce_fired") | F.col("moving_fired")
     out = flagged.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on")))
+    out = out.drop("_prev_revoked_on", "_prev_km_lifetime")
     return out if keep_flags else out.drop("debounce_fired", "moving_fired")
 
 
-def earliest_enrollment(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
+def earliest_enrollment(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, steps=WINDOWS) -> DataFrame:
     """Replace ``enrolled_on`` by its running minimum in revocation order.
 
     The RANGE frame makes every unrevoked row see all unrevoked rows, and a
     revoked row additionally see rows revoked on or before its date.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("revoked_on").asc_nulls_first())
-    return df.withColumn("enrolled_on", F.min("enrolled_on").over(w))
+    return steps.running(df, keys, "revoked_on", {"enrolled_on": ("min", "enrolled_on")})
 
 
-def term_order(columns: Sequence[str]) -> list[Column]:
-    return ascending_order(("activated_on", "revoked_on", *TIE), columns, ROW_TIE)
+def term_columns(columns: Sequence[str]) -> list[str]:
+    return order_names(("activated_on", "revoked_on", *TIE), columns, ROW_TIE)
 
 
-def clear_revocation_at_renewal(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
+def clear_revocation_at_renewal(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, steps=WINDOWS) -> DataFrame:
     """Clear a revocation dated on the next row's activation: a renewal, not a revocation."""
-    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*term_order(df.columns)))
-    return df.withColumn(
-        "revoked_on", F.when(F.col("revoked_on") == nxt, _null_date()).otherwise(F.col("revoked_on"))
+    df = steps.shifted(df, keys, term_columns(df.columns), {"_next_activated_on": ("activated_on", 1, None)})
+    cleared = F.col("revoked_on") == F.col("_next_activated_on")
+    return df.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on"))).drop(
+        "_next_activated_on"
     )
 
 
 def repair_history(
-    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, keep_flags: bool = False
+    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, keep_flags: bool = False, steps=WINDOWS
 ) -> DataFrame:
     """Clean rows with ``km_lifetime`` to HISTORY rows, rules applied in order."""
     return (
-        df.transform(debounce_and_moving, keys, rules, keep_flags)
-        .transform(earliest_enrollment, keys)
-        .transform(clear_revocation_at_renewal, keys)
+        df.transform(debounce_and_moving, keys, rules, keep_flags, steps)
+        .transform(earliest_enrollment, keys, steps)
+        .transform(clear_revocation_at_renewal, keys, steps)
     )

@@ -14,16 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.functions import all_not_null, ascending_order, days_between
+from odoline.functions import all_not_null, days_between, order_names
 from odoline.model import DEFAULT_RULES, ROW_TIE, SUBSCRIPTION, TERM_STATE, TIE, Rules
+from odoline.operators.joins import join_checked
+from odoline.operators.sequences import WINDOWS
 
 
 def term_length() -> Column:
     return days_between("expires_on", "activated_on")
 
 
-def served_order(columns: Sequence[str]) -> list[Column]:
-    return ascending_order(("revoked_on", "activated_on", *TIE), columns, ROW_TIE)
+def served_columns(columns: Sequence[str]) -> list[str]:
+    return order_names(("revoked_on", "activated_on", *TIE), columns, ROW_TIE)
 
 
 def served_days_from(next_activation: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -35,15 +37,17 @@ def served_days_from(next_activation: Column, rules: Rules = DEFAULT_RULES) -> C
     return F.when(F.col("revoked_on").isNotNull(), revoked).otherwise(unrevoked)
 
 
-def served_days(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def served_days(
+    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, steps=WINDOWS
+) -> DataFrame:
     """``next_activation`` and uncapped ``served_days`` per history row.
 
     Revoked: revocation minus activation, snapped to the term length when
     reported late (up to ``late_report_days``).  Unrevoked: the full term when
     the next row's activation is strictly after expiry, else NULL.
     """
-    nxt = F.lead("activated_on").over(Window.partitionBy(*keys).orderBy(*served_order(df.columns)))
-    return df.withColumn("next_activation", nxt).withColumn(
+    df = steps.shifted(df, keys, served_columns(df.columns), {"next_activation": ("activated_on", 1, None)})
+    return df.withColumn(
         "served_days", served_days_from(F.col("next_activation"), rules)
     )
 
@@ -98,7 +102,7 @@ def _attach(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str, nu
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}")) if k in null_safe else F.col(k) == F.col(f"_r_{k}")
         cond = c if cond is None else cond & c
-    joined = df.join(right, cond, "left")
+    joined = join_checked(df, right, cond, "left")
     return joined.drop(*[f"_r_{k}" for k in keys]).withColumnRenamed(f"_r_{value}", f"_attached_{value}")
 
 
@@ -124,6 +128,14 @@ def attach_completion(df: DataFrame, completion: DataFrame, keys: Sequence[str]
     return out.withColumn("completion_ratio", F.col("_attached_completion_ratio")).drop("_attached_completion_ratio")
 
 
+def attach_counts_by_join(df: DataFrame, sub_keys: Sequence[str] = SUBSCRIPTION, state_keys: Sequence[str] = TERM_STATE) -> DataFrame:
+    """The three attachments as aggregates joined back (the per-row work never groups a hot key)."""
+    out = attach_revocation_count(df, count_revocations(df, sub_keys), sub_keys)
+    out = attach_term_count(out, count_terms(df, sub_keys), sub_keys)
+    completion = term_completion(df, state_keys)
+    return attach_completion(out.drop("completion_ratio"), completion, state_keys)
+
+
 def attach_counts_by_window(df: DataFrame, sub_keys: Sequence[str] = SUBSCRIPTION, state_keys: Sequence[str] = TERM_STATE) -> DataFrame:
     """The three attachments as unordered whole-partition windows.
 
@@ -152,6 +164,7 @@ def attach_counts_by_window(df: DataFrame, sub_keys: Sequence[str] = SUBSCRIPTIO
 
 __all__ = [
     "attach_completion",
+    "attach_counts_by_join",
     "attach_counts_by_window",
     "attach_revocation_count",
     "attach_term_count",

@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.functions import ascending_order
+from odoline.functions import ascending_order, order_names
 from odoline.model import COUNTER_PREFIX, DEFAULT_RULES, ROW_TIE, TIE, TOTALS, VEHICLE, Rules
+from odoline.operators.sequences import WINDOWS
 
 
 def total_expressions(prefix: str = COUNTER_PREFIX, scale: int = 2) -> dict[str, Column]:
@@ -49,8 +50,12 @@ def number_copies(df: DataFrame, keys: Sequence[str] = VEHICLE) -> DataFrame:
     return df.withColumn("copy_no", F.row_number().over(w))
 
 
-def time_order(columns: Sequence[str], value: str = "km_tot") -> list[Column]:
+def time_columns(columns: Sequence[str], value: str = "km_tot") -> list[str]:
     """Row order within a vehicle: extract date, load columns, reading, then the row itself."""
+    return order_names((*TIE, value), columns, ROW_TIE)
+
+
+def time_order(columns: Sequence[str], value: str = "km_tot") -> list[Column]:
     return ascending_order((*TIE, value), columns, ROW_TIE)
 
 
@@ -58,10 +63,10 @@ def by_time(columns: Sequence[str], keys: Sequence[str] = VEHICLE, value: str =
     return Window.partitionBy(*keys).orderBy(*time_order(columns, value))
 
 
-def reading_delta(df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot") -> DataFrame:
+def reading_delta(df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot", steps=WINDOWS) -> DataFrame:
     """``prev_km_tot`` (0 for a vehicle's first row) and the unrounded ``km_delta``."""
-    prev = F.lag(value, 1, 0.0).over(by_time(df.columns, keys, value))
-    return df.withColumn("prev_km_tot", prev.cast("double")).withColumn(
+    df = steps.shifted(df, keys, time_columns(df.columns, value), {"prev_km_tot": (value, -1, 0.0)})
+    return df.withColumn("prev_km_tot", F.col("prev_km_tot").cast("double")).withColumn(
         "km_delta", F.col(value) - F.col("prev_km_tot")
     )
 
@@ -77,28 +82,28 @@ def increment_from_delta(value: str = "km_tot", rules: Rules = DEFAULT_RULES) ->
 
 
 def reset_aware_increment(
-    df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot", rules: Rules = DEFAULT_RULES
+    df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot", rules: Rules = DEFAULT_RULES, steps=WINDOWS
 ) -> DataFrame:
     """``km_increment``: the daily distance, treating a large drop as a counter reset."""
     if "km_delta" not in df.columns:
-        df = reading_delta(df, keys, value)
+        df = reading_delta(df, keys, value, steps)
     return df.withColumn("km_increment", increment_from_delta(value, rules))
 
 
-def lifetime_distance(df: DataFrame, keys: Sequence[str] = VEHICLE, scale: int = 2) -> DataFrame:
+def lifetime_distance(df: DataFrame, keys: Sequence[str] = VEHICLE, scale: int = 2, steps=WINDOWS) -> DataFrame:
     """``km_lifetime``: increments summed over all of the vehicle's rows up to this date.
 
     The frame is a RANGE frame on ``snapshot_date``, so rows of one day share
     one value that includes all of that day's increments.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("snapshot_date").asc_nulls_first())
-    return df.withColumn("km_lifetime", F.round(F.sum("km_increment").over(w), scale))
+    df = steps.running(df, keys, "snapshot_date", {"km_lifetime": ("sum", "km_increment")})
+    return df.withColumn("km_lifetime", F.round("km_lifetime", scale))
 
 
-def vehicle_usage(df: DataFrame, keys: Sequence[str] = VEHICLE, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def vehicle_usage(df: DataFrame, keys: Sequence[str] = VEHICLE, rules: Rules = DEFAULT_RULES, steps=WINDOWS) -> DataFrame:
     """Delta, reset-aware increment and lifetime distance in one pass over each vehicle."""
     return (
-        df.transform(reading_delta, keys)
-        .transform(reset_aware_increment, keys, "km_tot", rules)
-        .transform(lifetime_distance, keys, rules.scale)
+        df.transform(reading_delta, keys, "km_tot", steps)
+        .transform(reset_aware_increment, keys, "km_tot", rules, steps)
+        .transform(lifetime_distance, keys, rules.scale, steps)
     )

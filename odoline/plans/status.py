@@ -6,15 +6,18 @@ contained in ``SUBSCRIPTION``, which is contained in ``TERM_STATE``).  One
 hash exchange on the vehicle columns therefore serves all windows and the
 final duplicate removal; there is no global sort and no intermediate write.
 
-Plate hashes that are hot (a single hash can hold a large share of all rows,
-e.g. the hash of unreadable plates) are routed through
-:mod:`odoline.operators.hotkeys`, which splits each hot vehicle over many
-tasks and stitches the sequence back together; see ``split_hot_vehicles``.
+A vehicle that is too large for one task (a single plate hash, such as
+the hash of unreadable plates, can hold a large share of all rows) takes
+another path: ``split_by_heat`` finds such vehicles with a bounded top-k
+count and runs their rows through ``ChunkedSteps``, which spreads each hot
+vehicle over many range chunks and stitches neighbours and running totals
+back together.  Both paths give the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +31,9 @@ from odoline.operators.cleaning import (
     stamp_as_of,
 )
 from odoline.operators.revocations import repair_history
+from odoline.operators.sequences import WINDOWS, ChunkedSteps
 from odoline.operators.terms import (
+    attach_counts_by_join,
     attach_counts_by_window,
     cap_served_days,
     completion_ratio,
@@ -48,52 +53,137 @@ def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+@dataclass(frozen=True)
+class HotKeyPolicy:
+    """When a vehicle is too large for one task, and how finely to split it.
+
+    A vehicle is hot when it holds more clean rows than ``share`` times a
+    fair task's share of all rows (rows / default parallelism), and at least
+    ``min_rows``.  At most ``max_hot_keys`` vehicles are treated as hot, so
+    the list of hot keys, shipped to every task, has a proven size bound.
+    Hot rows are split into chunks of about ``rows_per_chunk`` rows.
+    """
+
+    min_rows: int = 10_000
+    share: float = 4.0
+    max_hot_keys: int = 1_000
+    rows_per_chunk: int = 1_000_000
+
+
+DEFAULT_POLICY = HotKeyPolicy()
+
+
+def find_hot_vehicles(clean: DataFrame, total_rows: int, policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
+    """The hottest vehicles (at most ``max_hot_keys``) with their row counts.
+
+    A grouped count, combined on the map side, then a top-k: only the
+    bounded list of hot keys reaches the driver.
+    """
+    parallelism = clean.sparkSession.sparkContext.defaultParallelism
+    threshold = max(policy.min_rows, int(policy.share * total_rows / max(1, parallelism)))
+    counts = clean.groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
+    top = counts.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()
+    return [r.asDict() for r in top]
+
+
+def _split(clean: DataFrame, hot: list[dict]) -> tuple[DataFrame, DataFrame]:
+    spark = clean.sparkSession
+    keys = spark.createDataFrame([tuple(h[k] for k in VEHICLE) for h in hot], ", ".join(f"{k} string" for k in VEHICLE))
+    keys = F.broadcast(keys.select(*[F.col(k).alias(f"_h_{k}") for k in VEHICLE]))
+    cond = None
+    for k in VEHICLE:
+        c = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+        cond = c if cond is None else cond & c
+    return clean.join(keys, cond, "left_anti"), clean.join(keys, cond, "left_semi")
+
+
 def by_vehicle(clean: DataFrame) -> DataFrame:
     """Cluster rows by vehicle once, and number exact copies, for all per-vehicle steps."""
     return clean.repartition(*VEHICLE).transform(number_copies, VEHICLE)
 
 
-def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """CLEAN rows with ``prev_km_tot``, ``km_delta``, ``km_increment`` and ``km_lifetime``."""
-    return by_vehicle(clean_with_totals(raw, rules)).transform(vehicle_usage, VEHICLE, rules)
+def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY):
+    """CLEAN rows as parts: (rows, steps) per part.
 
+    Ordinary vehicles are clustered by vehicle once and use plain windows;
+    hot vehicles use range chunks (``ChunkedSteps``).  With ``policy`` None
+    everything takes the plain path.
+    """
+    clean = clean_with_totals(raw, rules)
+    hot = find_hot_vehicles(clean, raw.count(), policy) if policy is not None else []
+    if not hot:
+        return [(by_vehicle(clean), WINDOWS)]
+    cold_rows, hot_rows = _split(clean, hot)
+    chunks = max(2, -(-sum(h["_rows"] for h in hot) // policy.rows_per_chunk))
+    return [
+        (by_vehicle(cold_rows), WINDOWS),
+        (hot_rows.transform(number_copies, VEHICLE), ChunkedSteps(chunks)),
+    ]
 
-def history_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """HISTORY rows: usage rows with revocations repaired and enrolment rewritten."""
-    return usage_rows(raw, rules).transform(repair_history, SUBSCRIPTION, rules)
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-def completion_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """HISTORY rows with capped ``served_days``, ``term_days`` and ``completion_ratio``."""
+
+def _usage(part: DataFrame, steps, rules: Rules) -> DataFrame:
+    return part.transform(vehicle_usage, VEHICLE, rules, steps)
+
+
+def _history(part: DataFrame, steps, rules: Rules) -> DataFrame:
+    return _usage(part, steps, rules).transform(repair_history, SUBSCRIPTION, rules, False, steps)
+
+
+def _completion(part: DataFrame, steps, rules: Rules) -> DataFrame:
     return (
-        history_rows(raw, rules)
-        .transform(served_days, SUBSCRIPTION, rules)
+        _history(part, steps, rules)
+        .transform(served_days, SUBSCRIPTION, rules, steps)
         .transform(cap_served_days)
         .transform(completion_ratio, rules)
     )
 
 
-def finish_status(history: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """HISTORY rows to the 47 status columns, before duplicate removal."""
+def _status(part: DataFrame, steps, as_of: dt.date, rules: Rules) -> DataFrame:
+    attach = attach_counts_by_window if steps is WINDOWS else attach_counts_by_join
     return (
-        history.transform(served_days, SUBSCRIPTION, rules)
-        .transform(cap_served_days)
-        .transform(completion_ratio, rules)
-        .transform(attach_counts_by_window, SUBSCRIPTION, TERM_STATE)
+        _completion(part, steps, rules)
+        .transform(attach, SUBSCRIPTION, TERM_STATE)
         .transform(stamp_as_of, as_of)
         .select(*STATUS_COLUMNS)
     )
 
 
-def select_status_columns(raw: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every HISTORY row projected to the published columns; repeats kept."""
-    return finish_status(history_rows(raw, rules), as_of, rules)
+def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+    """CLEAN rows with ``prev_km_tot``, ``km_delta``, ``km_increment`` and ``km_lifetime``."""
+    return _union([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+
 
+def history_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+    """HISTORY rows: usage rows with revocations repaired and enrolment rewritten."""
+    return _union([_history(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+
+
+def completion_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+    """HISTORY rows with capped ``served_days``, ``term_days`` and ``completion_ratio``."""
+    return _union([_completion(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+
+
+def select_status_columns(
+    raw: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY
+) -> DataFrame:
+    """Every HISTORY row projected to the published columns; repeats kept."""
+    return _union([_status(p, s, as_of, rules) for p, s in split_by_heat(raw, rules, policy)])
 
-def subscription_status(raw: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raw snapshots to the status table for ``as_of`` (whole-row duplicates removed)."""
-    return select_status_columns(raw, as_of, rules).distinct()
 
+def subscription_status(
+    raw: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY
+) -> DataFrame:
+    """Raw snapshots to the status table for ``as_of`` (whole-row duplicates removed).
 
-def status_sort(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("snapshot_date").desc_nulls_last())
+    Duplicates can only occur within one vehicle, and a vehicle is in one
+    part, so each part removes its own duplicates (reusing its clustering)
+    before the parts are put together.
+    """
+    return _union([_status(p, s, as_of, rules).distinct() for p, s in split_by_heat(raw, rules, policy)])
