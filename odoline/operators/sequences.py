@@ -12,9 +12,10 @@ or subscription (``lag``/``lead``) and running totals over a date order
     For hot keys (one plate hash can hold a large share of all rows).  The
     rows are range-partitioned on the key and the order columns, so Spark's
     sampled range bounds split one key's sequence over many tasks
-    (``chunks``).  Neighbours are found inside each chunk; the first and last
-    row of every chunk go into a boundary table of at most one row per key
-    and chunk, which supplies the neighbours across chunk edges.  Running
+    (``chunks``), and checkpointed so the chunk of every row is fixed.
+    Neighbours are found inside each chunk; the first and last row of every
+    chunk go into a boundary table of at most one row per key and chunk,
+    which supplies the neighbours across chunk edges.  Running
     totals are first aggregated per key and range value (a map-side-combined
     aggregate with at most one row per key and day) and accumulated there.
 
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoline.operators.joins import BROADCAST_ROW_LIMIT, join_checked
+from odoline.sources.tables import cut_lineage
 
 
 def _asc(names: Sequence[str]) -> list[Column]:
@@ -75,7 +77,12 @@ class ChunkedSteps:
 
     def shifted(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift]) -> DataFrame:
         keys, order = list(keys), list(order)
-        ranged = df.repartitionByRange(self.chunks, *_asc(keys + order)).withColumn("_chunk", F.spark_partition_id())
+        # Chunk ids come from a sampled range partitioning, so they are fixed
+        # once by a reliable checkpoint: the rows and their chunk edges must
+        # see the same assignment, also when a lost task is recomputed.
+        ranged = cut_lineage(
+            df.repartitionByRange(self.chunks, *_asc(keys + order)).withColumn("_chunk", F.spark_partition_id())
+        )
         local = Window.partitionBy(*keys, "_chunk").orderBy(*_asc(order))
         sources = sorted({src for src, _, _ in shifts.values()})
         with_local = ranged.withColumns(

@@ -28,6 +28,7 @@ from odoline.operators.cleaning import (
     fill_numeric_nulls,
     parse_counters,
     prefix_counters,
+    require_fields,
     stamp_as_of,
 )
 from odoline.operators.revocations import repair_history
@@ -57,15 +58,14 @@ def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 class HotKeyPolicy:
     """When a vehicle is too large for one task, and how finely to split it.
 
-    A vehicle is hot when it holds more clean rows than ``share`` times a
-    fair task's share of all rows (rows / default parallelism), and at least
-    ``min_rows``.  At most ``max_hot_keys`` vehicles are treated as hot, so
-    the list of hot keys, shipped to every task, has a proven size bound.
-    Hot rows are split into chunks of about ``rows_per_chunk`` rows.
+    A vehicle is hot when it has more than ``max_rows_per_task`` rows.  At
+    most ``max_hot_keys`` vehicles (the largest) are treated as hot, so the
+    list of hot keys shipped to every task has a proven size bound; any
+    others stay on the ordinary path.  Hot rows are split into chunks of
+    about ``rows_per_chunk`` rows.
     """
 
-    min_rows: int = 10_000
-    share: float = 4.0
+    max_rows_per_task: int = 2_000_000
     max_hot_keys: int = 1_000
     rows_per_chunk: int = 1_000_000
 
@@ -73,33 +73,36 @@ class HotKeyPolicy:
 DEFAULT_POLICY = HotKeyPolicy()
 
 
-def find_hot_vehicles(clean: DataFrame, total_rows: int, policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
-    """The hottest vehicles (at most ``max_hot_keys``) with their row counts.
+def find_hot_vehicles(rows: DataFrame, policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
+    """The largest vehicles above the task limit (at most ``max_hot_keys``), with row counts.
 
-    A grouped count, combined on the map side, then a top-k: only the
-    bounded list of hot keys reaches the driver.
+    A grouped count over the vehicle columns only, combined on the map side,
+    then a top-k: only the bounded list of hot keys reaches the driver.
     """
-    parallelism = clean.sparkSession.sparkContext.defaultParallelism
-    threshold = max(policy.min_rows, int(policy.share * total_rows / max(1, parallelism)))
-    counts = clean.groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
-    top = counts.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()
-    return [r.asDict() for r in top]
+    counts = rows.groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > policy.max_rows_per_task)
+    return [r.asDict() for r in hot.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()]
 
 
-def _split(clean: DataFrame, hot: list[dict]) -> tuple[DataFrame, DataFrame]:
-    spark = clean.sparkSession
+def _split(rows: DataFrame, hot: list[dict]) -> tuple[DataFrame, DataFrame]:
+    spark = rows.sparkSession
     keys = spark.createDataFrame([tuple(h[k] for k in VEHICLE) for h in hot], ", ".join(f"{k} string" for k in VEHICLE))
     keys = F.broadcast(keys.select(*[F.col(k).alias(f"_h_{k}") for k in VEHICLE]))
     cond = None
     for k in VEHICLE:
         c = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
         cond = c if cond is None else cond & c
-    return clean.join(keys, cond, "left_anti"), clean.join(keys, cond, "left_semi")
+    return rows.join(keys, cond, "left_anti"), rows.join(keys, cond, "left_semi")
 
 
-def by_vehicle(clean: DataFrame) -> DataFrame:
-    """Cluster rows by vehicle once, and number exact copies, for all per-vehicle steps."""
-    return clean.repartition(*VEHICLE).transform(number_copies, VEHICLE)
+def by_vehicle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cluster raw rows by vehicle once, then clean them and number exact copies there.
+
+    The one hash exchange comes right after the scan, so the row parsing
+    runs in every post-shuffle task whatever the file layout, and every
+    later window and the final duplicate removal reuse the clustering.
+    """
+    return raw.repartition(*VEHICLE).transform(clean_with_totals, rules).transform(number_copies, VEHICLE)
 
 
 def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY):
@@ -109,15 +112,15 @@ def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPo
     hot vehicles use range chunks (``ChunkedSteps``).  With ``policy`` None
     everything takes the plain path.
     """
-    clean = clean_with_totals(raw, rules)
-    hot = find_hot_vehicles(clean, raw.count(), policy) if policy is not None else []
+    required = require_fields(raw)
+    hot = find_hot_vehicles(required, policy) if policy is not None else []
     if not hot:
-        return [(by_vehicle(clean), WINDOWS)]
-    cold_rows, hot_rows = _split(clean, hot)
+        return [(by_vehicle(required, rules), WINDOWS)]
+    cold_rows, hot_rows = _split(required, hot)
     chunks = max(2, -(-sum(h["_rows"] for h in hot) // policy.rows_per_chunk))
     return [
-        (by_vehicle(cold_rows), WINDOWS),
-        (hot_rows.transform(number_copies, VEHICLE), ChunkedSteps(chunks)),
+        (by_vehicle(cold_rows, rules), WINDOWS),
+        (hot_rows.transform(clean_with_totals, rules).transform(number_copies, VEHICLE), ChunkedSteps(chunks)),
     ]
 
 

@@ -12,8 +12,8 @@ from odoline.sources import read_snapshots
 from tests.helpers import as_multiset, spark_rows
 
 AS_OF = dt.date(2024, 1, 1)
-# Every vehicle with more than 60 rows counts as hot, in chunks of 150 rows.
-FORCED = status.HotKeyPolicy(min_rows=60, share=0.0, max_hot_keys=10_000, rows_per_chunk=150)
+# Every vehicle with more than 60 rows counts as hot, in chunks of 400 rows.
+FORCED = status.HotKeyPolicy(max_rows_per_task=60, max_hot_keys=10_000, rows_per_chunk=400)
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +22,7 @@ def raw(spark, medium_dir):
 
 
 def test_policy_finds_hot_vehicles(raw):
-    clean = status.clean_with_totals(raw)
-    hot = status.find_hot_vehicles(clean, raw.count(), FORCED)
+    hot = status.find_hot_vehicles(raw, FORCED)
     assert len(hot) > 10
     assert all(h["_rows"] > 60 for h in hot)
     parts = status.split_by_heat(raw, policy=FORCED)
@@ -31,9 +30,8 @@ def test_policy_finds_hot_vehicles(raw):
 
 
 def test_hot_key_list_is_bounded(raw):
-    clean = status.clean_with_totals(raw)
-    capped = status.HotKeyPolicy(min_rows=60, share=0.0, max_hot_keys=3, rows_per_chunk=150)
-    assert len(status.find_hot_vehicles(clean, raw.count(), capped)) == 3
+    capped = status.HotKeyPolicy(max_rows_per_task=60, max_hot_keys=3, rows_per_chunk=150)
+    assert len(status.find_hot_vehicles(raw, capped)) == 3
 
 
 def test_usage_rows_match(raw):
