@@ -22,27 +22,56 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Write ``df`` as bucket folders of a new version; returns its manifest rows."""
+def _write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int, only: Sequence[int] | None = None) -> DataFrame:
+    """Write ``df`` as bucket folders of a new version; returns manifest rows.
+
+    The manifest rows cover every bucket (or the ``only`` ones); a bucket
+    without rows has a NULL path.
+    """
     spark = df.sparkSession
     path = f"{folder.rstrip('/')}/data/version={new_version()}"
     tagged = df.withColumn("_bucket", bucket_of(keys, buckets))
     tagged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-    written = spark.read.parquet(path).select("_bucket").distinct()
-    return written.select(
-        F.col("_bucket").alias("bucket"), F.concat(F.lit(path + "/_bucket="), F.col("_bucket").cast("string")).alias("path")
+    written = spark.read.schema(tagged.schema).parquet(path).select("_bucket").distinct()
+    ids = list(range(buckets)) if only is None else list(only)
+    every = spark.createDataFrame([(b,) for b in ids], "bucket int")
+    return _manifest_rows(every, written, path)
+
+
+def _manifest_rows(every: DataFrame, written: DataFrame, path: str) -> DataFrame:
+    present = written.select(F.col("_bucket").alias("bucket"), F.lit(True).alias("_present"))
+    return every.join(present, "bucket", "left").select(
+        "bucket",
+        F.when(F.col("_present"), F.concat(F.lit(path + "/_bucket="), F.col("bucket").cast("string"))).alias("path"),
     )
 
 
 def write_bucketed(df: DataFrame, folder: str, keys: Sequence[str], buckets: int = 64) -> None:
-    """Write the whole table as a new version."""
+    """Write the whole table as a new version (its schema is kept even when it has no rows)."""
     manifest = _write_buckets(df, folder, keys, buckets).withColumn("buckets", F.lit(buckets))
     write_stage(manifest, f"{folder.rstrip('/')}/_manifest")
+    df.limit(0).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/_schema/version={new_version()}")
+
+
+def create_bucketed(spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = 64) -> None:
+    """An empty table with ``schema``."""
+    write_bucketed(spark.createDataFrame([], schema), folder, keys, buckets)
+
+
+def exists_bucketed(spark: SparkSession, folder: str) -> bool:
+    try:
+        read_stage(spark, f"{folder.rstrip('/')}/_manifest")
+        return True
+    except Exception:
+        return False
 
 
 def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of the table."""
-    paths = [r["path"] for r in read_stage(spark, f"{folder.rstrip('/')}/_manifest").select("path").collect()]
+    manifest = read_stage(spark, f"{folder.rstrip('/')}/_manifest").where(F.col("path").isNotNull())
+    paths = [r["path"] for r in manifest.select("path").collect()]
+    if not paths:
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/_schema")
     return spark.read.option("recursiveFileLookup", "true").parquet(*paths)
 
 
@@ -65,7 +94,7 @@ def replace_buckets(
     cond = [current[k].eqNullSafe(affected[k]) for k in keys]
     kept = current.where(F.col("_bucket").isin(touched)).join(affected, cond, "left_anti").drop("_bucket")
     fresh = recompute(affected.drop("_bucket"))
-    new_rows = _write_buckets(kept.unionByName(fresh), folder, keys, buckets)
+    new_rows = _write_buckets(kept.unionByName(fresh), folder, keys, buckets, touched)
     untouched = manifest.where(~F.col("bucket").isin(touched)).select("bucket", "path")
     write_stage(untouched.unionByName(new_rows).withColumn("buckets", F.lit(buckets)), f"{folder.rstrip('/')}/_manifest")
     return touched

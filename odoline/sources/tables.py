@@ -11,6 +11,7 @@ storage retention policy to remove.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,8 @@ def scan_snapshots(spark: SparkSession, table: str) -> DataFrame:
 
 
 def new_version() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+    """A version name that sorts after every earlier one (nanosecond clock, then a random tag)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_stage(df: DataFrame, folder: str) -> str:

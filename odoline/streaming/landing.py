@@ -1,0 +1,74 @@
+"""Append-only landing of micro-batches, safe to replay.
+
+Every micro-batch is written with its batch id and a fresh attempt id,
+partitioned by a key bucket; a marker row (batch id, attempt) is appended
+only after the rows are complete.  Readers keep the rows of the first
+committed attempt of each batch, so a batch replayed after a restart, or an
+attempt that stopped midway, never counts twice.  Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from odoline.sources.bucketed import bucket_of
+
+
+class Landing:
+    def __init__(self, folder: str, keys: Sequence[str], buckets: int = 64):
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    @property
+    def _rows(self) -> str:
+        return f"{self.folder}/rows"
+
+    @property
+    def _marks(self) -> str:
+        return f"{self.folder}/_committed"
+
+    def committed(self, spark: SparkSession) -> DataFrame:
+        try:
+            marks = spark.read.parquet(self._marks)
+        except Exception:
+            return spark.createDataFrame([], "batch_id long, attempt string")
+        return marks.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.committed(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def append(self, batch: DataFrame, batch_id: int) -> bool:
+        """Land one micro-batch; returns False when it was already landed."""
+        spark = batch.sparkSession
+        if self.has_batch(spark, batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        rows = batch.withColumns(
+            {"_batch_id": F.lit(batch_id).cast("long"), "_attempt": F.lit(attempt), "_bucket": bucket_of(self.keys, self.buckets)}
+        )
+        rows.write.mode("append").partitionBy("_bucket").parquet(self._rows)
+        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
+            self._marks
+        )
+        return True
+
+    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None) -> DataFrame:
+        """All committed rows (optionally only some buckets, pruned by folder)."""
+        rows = spark.read.parquet(self._rows)
+        if buckets is not None:
+            rows = rows.where(F.col("_bucket").isin(list(buckets)))
+        marks = F.broadcast(
+            self.committed(spark).select(F.col("batch_id").alias("_b"), F.col("attempt").alias("_a"))
+        )
+        kept = rows.join(marks, (F.col("_batch_id") == F.col("_b")) & (F.col("_attempt") == F.col("_a")), "left_semi")
+        return kept.drop("_batch_id", "_attempt", "_bucket")
+
+    def buckets_of(self, keys_df: DataFrame) -> list[int]:
+        return sorted(
+            r["_b"] for r in keys_df.select(bucket_of(self.keys, self.buckets).alias("_b")).distinct().collect()
+        )
