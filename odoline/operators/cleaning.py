@@ -55,8 +55,9 @@ def clear_same_day_revocation(df: DataFrame) -> DataFrame:
     )
 
 
-def reactivated_within(rules: Rules = DEFAULT_RULES) -> Column:
-    gap = days_between("reactivated_on", "revoked_on")
+def reactivated_within(rules: Rules = DEFAULT_RULES, revoked: Column | None = None) -> Column:
+    """True when a reactivation follows the revocation within the grace period."""
+    gap = days_between("reactivated_on", F.col("revoked_on") if revoked is None else revoked)
     return F.coalesce(gap.between(0, rules.reactivation_grace_days), F.lit(False))
 
 

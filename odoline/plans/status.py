@@ -135,8 +135,8 @@ def _usage(part: DataFrame, steps, rules: Rules) -> DataFrame:
     return part.transform(vehicle_usage, VEHICLE, rules, steps)
 
 
-def _history(part: DataFrame, steps, rules: Rules) -> DataFrame:
-    return _usage(part, steps, rules).transform(repair_history, SUBSCRIPTION, rules, False, steps)
+def _history(part: DataFrame, steps, rules: Rules, keep_flags: bool = False) -> DataFrame:
+    return _usage(part, steps, rules).transform(repair_history, SUBSCRIPTION, rules, keep_flags, steps)
 
 
 def _completion(part: DataFrame, steps, rules: Rules) -> DataFrame:
@@ -163,9 +163,15 @@ def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolic
     return _union([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
 
 
-def history_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
-    """HISTORY rows: usage rows with revocations repaired and enrolment rewritten."""
-    return _union([_history(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+def history_rows(
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY, keep_flags: bool = False
+) -> DataFrame:
+    """HISTORY rows: usage rows with revocations repaired and enrolment rewritten.
+
+    With ``keep_flags`` the rows also say which history rule fired
+    (``debounce_fired``, ``moving_fired``).
+    """
+    return _union([_history(p, s, rules, keep_flags) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def completion_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
