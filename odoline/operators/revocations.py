@@ -52,19 +52,23 @@ def _moving(prev_lifetime: Column) -> Column:
     return F.col("revoked_on").isNotNull() & (F.col("km_lifetime") > prev_lifetime)
 
 
-def debounce_revocations(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def debounce_revocations(
+    df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, rules: Rules = DEFAULT_RULES, steps=WINDOWS
+) -> DataFrame:
     """Clear a revocation at most ``debounce_days`` after the previous row's revocation."""
-    prev = F.lag("revoked_on").over(by_revocation(df.columns, keys))
-    return df.withColumn(
-        "revoked_on", F.when(F.coalesce(_debounced(prev, rules), F.lit(False)), _null_date()).otherwise(F.col("revoked_on"))
+    df = steps.shifted(df, keys, revocation_columns(df.columns), {"_prev_revoked_on": ("revoked_on", -1, None)})
+    cleared = F.coalesce(_debounced(F.col("_prev_revoked_on"), rules), F.lit(False))
+    return df.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on"))).drop(
+        "_prev_revoked_on"
     )
 
 
-def clear_revocation_if_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
+def clear_revocation_if_moving(df: DataFrame, keys: Sequence[str] = SUBSCRIPTION, steps=WINDOWS) -> DataFrame:
     """Clear a revocation when lifetime distance grew since the previous row."""
-    prev = F.lag("km_lifetime").over(by_revocation(df.columns, keys))
-    return df.withColumn(
-        "revoked_on", F.when(F.coalesce(_moving(prev), F.lit(False)), _null_date()).otherwise(F.col("revoked_on"))
+    df = steps.shifted(df, keys, revocation_columns(df.columns), {"_prev_km_lifetime": ("km_lifetime", -1, None)})
+    cleared = F.coalesce(_moving(F.col("_prev_km_lifetime")), F.lit(False))
+    return df.withColumn("revoked_on", F.when(cleared, _null_date()).otherwise(F.col("revoked_on"))).drop(
+        "_prev_km_lifetime"
     )
 
 

@@ -104,12 +104,14 @@ def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = usage.reading_delta(status.clean_with_totals(_raw(spark, data_dir)), VEHICLE)
+    df = status.per_part(_raw(spark, data_dir), lambda rows, steps: usage.reading_delta(rows, VEHICLE, "km_tot", steps))
     return df.select(*IDS, "km_tot", "prev_km_tot", "km_delta")
 
 
 def reset_aware_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = usage.reset_aware_increment(status.clean_with_totals(_raw(spark, data_dir)), VEHICLE)
+    df = status.per_part(
+        _raw(spark, data_dir), lambda rows, steps: usage.reset_aware_increment(rows, VEHICLE, "km_tot", DEFAULT_RULES, steps)
+    )
     return df.select(*IDS, "km_tot", "km_increment")
 
 
@@ -121,19 +123,29 @@ def flag_revocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revocations.flag_revocation(_clean(spark, data_dir)).select(*IDS, "revoked_on", "revocation_flag")
 
 
+def _on_usage(spark: SparkSession, data_dir: str, fn) -> DataFrame:
+    """``fn(usage_rows, steps)`` on every part of the status job's split by vehicle heat."""
+    return status.per_part(
+        _raw(spark, data_dir), lambda rows, steps: fn(usage.vehicle_usage(rows, VEHICLE, DEFAULT_RULES, steps), steps)
+    )
+
+
 def debounce_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = revocations.debounce_revocations(status.usage_rows(_raw(spark, data_dir)), SUBSCRIPTION)
+    df = _on_usage(spark, data_dir, lambda rows, steps: revocations.debounce_revocations(rows, SUBSCRIPTION, DEFAULT_RULES, steps))
     return df.select(*SUB_IDS, "revoked_on")
 
 
 def clear_revocation_if_moving(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = revocations.clear_revocation_if_moving(status.usage_rows(_raw(spark, data_dir)), SUBSCRIPTION)
+    df = _on_usage(spark, data_dir, lambda rows, steps: revocations.clear_revocation_if_moving(rows, SUBSCRIPTION, steps))
     return df.select(*SUB_IDS, "km_lifetime", "revoked_on")
 
 
 def earliest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = revocations.debounce_and_moving(status.usage_rows(_raw(spark, data_dir)), SUBSCRIPTION)
-    return revocations.earliest_enrollment(df, SUBSCRIPTION).select(*SUB_IDS, "revoked_on", "enrolled_on")
+    def rule(rows, steps):
+        cleared = revocations.debounce_and_moving(rows, SUBSCRIPTION, DEFAULT_RULES, False, steps)
+        return revocations.earliest_enrollment(cleared, SUBSCRIPTION, steps)
+
+    return _on_usage(spark, data_dir, rule).select(*SUB_IDS, "revoked_on", "enrolled_on")
 
 
 def clear_revocation_at_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,13 +153,15 @@ def clear_revocation_at_renewal(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def served_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = terms.served_days(status.history_rows(_raw(spark, data_dir)), SUBSCRIPTION)
-    return df.select(*SUB_IDS, "activated_on", "expires_on", "revoked_on", "next_activation", "served_days")
+    rows = status.completion_rows(_raw(spark, data_dir))
+    uncapped = terms.served_days_from(F.col("next_activation"))
+    return rows.withColumn("served_days", uncapped).select(
+        *SUB_IDS, "activated_on", "expires_on", "revoked_on", "next_activation", "served_days"
+    )
 
 
 def cap_served_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = terms.cap_served_days(terms.served_days(status.history_rows(_raw(spark, data_dir)), SUBSCRIPTION))
-    return df.select(*SUB_IDS, "activated_on", "revoked_on", "served_days")
+    return status.completion_rows(_raw(spark, data_dir)).select(*SUB_IDS, "activated_on", "revoked_on", "served_days")
 
 
 def completion_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

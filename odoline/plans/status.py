@@ -17,10 +17,8 @@ back together.  Both paths give the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from odoline.model import DEFAULT_RULES, STATUS_COLUMNS, SUBSCRIPTION, TERM_STATE, VEHICLE, Rules
 from odoline.operators.cleaning import (
@@ -31,8 +29,9 @@ from odoline.operators.cleaning import (
     require_fields,
     stamp_as_of,
 )
+from odoline.operators.heat import DEFAULT_POLICY, HotKeyPolicy, by_heat, find_hot_keys, union_all
 from odoline.operators.revocations import repair_history
-from odoline.operators.sequences import WINDOWS, ChunkedSteps
+from odoline.operators.sequences import WINDOWS
 from odoline.operators.terms import (
     attach_counts_by_join,
     attach_counts_by_window,
@@ -54,47 +53,6 @@ def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-@dataclass(frozen=True)
-class HotKeyPolicy:
-    """When a vehicle is too large for one task, and how finely to split it.
-
-    A vehicle is hot when it has more than ``max_rows_per_task`` rows.  At
-    most ``max_hot_keys`` vehicles (the largest) are treated as hot, so the
-    list of hot keys shipped to every task has a proven size bound; any
-    others stay on the ordinary path.  Hot rows are split into chunks of
-    about ``rows_per_chunk`` rows.
-    """
-
-    max_rows_per_task: int = 2_000_000
-    max_hot_keys: int = 1_000
-    rows_per_chunk: int = 1_000_000
-
-
-DEFAULT_POLICY = HotKeyPolicy()
-
-
-def find_hot_vehicles(rows: DataFrame, policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
-    """The largest vehicles above the task limit (at most ``max_hot_keys``), with row counts.
-
-    A grouped count over the vehicle columns only, combined on the map side,
-    then a top-k: only the bounded list of hot keys reaches the driver.
-    """
-    counts = rows.groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > policy.max_rows_per_task)
-    return [r.asDict() for r in hot.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()]
-
-
-def _split(rows: DataFrame, hot: list[dict]) -> tuple[DataFrame, DataFrame]:
-    spark = rows.sparkSession
-    keys = spark.createDataFrame([tuple(h[k] for k in VEHICLE) for h in hot], ", ".join(f"{k} string" for k in VEHICLE))
-    keys = F.broadcast(keys.select(*[F.col(k).alias(f"_h_{k}") for k in VEHICLE]))
-    cond = None
-    for k in VEHICLE:
-        c = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-        cond = c if cond is None else cond & c
-    return rows.join(keys, cond, "left_anti"), rows.join(keys, cond, "left_semi")
-
-
 def by_vehicle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cluster raw rows by vehicle once, then clean them and number exact copies there.
 
@@ -112,23 +70,18 @@ def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPo
     hot vehicles use range chunks (``ChunkedSteps``).  With ``policy`` None
     everything takes the plain path.
     """
-    required = require_fields(raw)
-    hot = find_hot_vehicles(required, policy) if policy is not None else []
-    if not hot:
-        return [(by_vehicle(required, rules), WINDOWS)]
-    cold_rows, hot_rows = _split(required, hot)
-    chunks = max(2, -(-sum(h["_rows"] for h in hot) // policy.rows_per_chunk))
-    return [
-        (by_vehicle(cold_rows, rules), WINDOWS),
-        (hot_rows.transform(clean_with_totals, rules).transform(number_copies, VEHICLE), ChunkedSteps(chunks)),
-    ]
+    return by_heat(
+        require_fields(raw),
+        VEHICLE,
+        policy,
+        lambda rows: by_vehicle(rows, rules),
+        lambda rows: rows.transform(clean_with_totals, rules).transform(number_copies, VEHICLE),
+    )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def per_part(raw: DataFrame, fn, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+    """``fn(clean_rows, steps)`` on every part, put together."""
+    return union_all([fn(p, s) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def _usage(part: DataFrame, steps, rules: Rules) -> DataFrame:
@@ -160,7 +113,7 @@ def _status(part: DataFrame, steps, as_of: dt.date, rules: Rules) -> DataFrame:
 
 def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
     """CLEAN rows with ``prev_km_tot``, ``km_delta``, ``km_increment`` and ``km_lifetime``."""
-    return _union([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def history_rows(
@@ -171,19 +124,19 @@ def history_rows(
     With ``keep_flags`` the rows also say which history rule fired
     (``debounce_fired``, ``moving_fired``).
     """
-    return _union([_history(p, s, rules, keep_flags) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_history(p, s, rules, keep_flags) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def completion_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
     """HISTORY rows with capped ``served_days``, ``term_days`` and ``completion_ratio``."""
-    return _union([_completion(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_completion(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def select_status_columns(
     raw: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY
 ) -> DataFrame:
     """Every HISTORY row projected to the published columns; repeats kept."""
-    return _union([_status(p, s, as_of, rules) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_status(p, s, as_of, rules) for p, s in split_by_heat(raw, rules, policy)])
 
 
 def subscription_status(
@@ -195,4 +148,9 @@ def subscription_status(
     part, so each part removes its own duplicates (reusing its clustering)
     before the parts are put together.
     """
-    return _union([_status(p, s, as_of, rules).distinct() for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_status(p, s, as_of, rules).distinct() for p, s in split_by_heat(raw, rules, policy)])
+
+
+def find_hot_vehicles(rows: DataFrame, policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
+    """The vehicles too large for one task, with their row counts."""
+    return find_hot_keys(rows, VEHICLE, policy)

@@ -41,9 +41,10 @@ def term_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = status.clean_with_totals(read_snapshots(spark, data_dir))
-    deltas = reports.with_previous_activation(usage.reading_delta(rows, VEHICLE), VEHICLE)
-    return reports.counter_resets(deltas).select(
+    def resets(rows: DataFrame, steps) -> DataFrame:
+        return reports.counter_resets(reports.with_previous_activation(rows, VEHICLE, "km_tot", steps))
+
+    return status.per_part(read_snapshots(spark, data_dir), resets).select(
         *VEHICLE, "snapshot_date", "ingest_run", "ingest_file", "prev_km_tot", "km_tot", "renewal"
     )
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from odoline.model import VEHICLE
+from odoline.operators import reports
 from odoline.plans import status
 from odoline.sources import read_snapshots
 from tests.helpers import as_multiset, spark_rows
@@ -47,3 +48,10 @@ def test_status_matches(raw):
     got, want = as_multiset(spark_rows(split)), as_multiset(spark_rows(plain))
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+def test_provider_switches_match(raw):
+    clean = status.clean_with_totals(raw)
+    plain = reports.provider_switches(clean, policy=None)
+    split = reports.provider_switches(clean, policy=FORCED)
+    assert as_multiset(spark_rows(split)) == as_multiset(spark_rows(plain))
