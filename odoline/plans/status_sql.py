@@ -237,8 +237,16 @@ _IDS = "vehicle_id, snapshot_date, ingest_run, ingest_file"
 _SUB_IDS = "vehicle_id, provider, snapshot_date, ingest_run, ingest_file"
 
 
-def _q(select: str) -> str:
-    return "WITH " + STATUS_CHAIN.replace("{as_of}", "2024-01-01").strip() + "\n" + select
+# Row order within a vehicle, as used for the reading delta.
+TIME_ORDER = f"{_TIE}, km_tot NULLS FIRST, {_tail()}"
+
+
+def with_chain(select: str, as_of: str = "2024-01-01") -> str:
+    """``select`` preceded by the status chain, so it can read any of its steps."""
+    return "WITH " + STATUS_CHAIN.replace("{as_of}", as_of).strip() + "\n" + select
+
+
+_q = with_chain
 
 
 # Each step of the status job, as the SQL of its result.
