@@ -111,3 +111,13 @@ def fill_numeric_nulls(df: DataFrame, value: float = 0) -> DataFrame:
     """Replace NULL and NaN by ``value`` in every numeric column."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     return df.na.fill(value, subset=numeric) if numeric else df
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row duplicates removed; NULLs compare equal."""
+    return df.distinct()
+
+
+def sort_snapshots(df: DataFrame, *order: Column) -> DataFrame:
+    """A global sort; pass ``F.col(c).asc_nulls_first()`` or ``desc_nulls_last()`` per column."""
+    return df.orderBy(*order)

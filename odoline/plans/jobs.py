@@ -215,12 +215,15 @@ def subscription_status(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).distinct().select(*IDS, "a1_u_eco", "revoked_on")
+    return cleaning.distinct_rows(_raw(spark, data_dir)).select(*IDS, "a1_u_eco", "revoked_on")
 
 
 def sort_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _raw(spark, data_dir).orderBy(
-        F.col("snapshot_date").desc_nulls_last(), F.col("vehicle_id").asc_nulls_first(), F.col("ingest_run").asc_nulls_first()
+    df = cleaning.sort_snapshots(
+        _raw(spark, data_dir),
+        F.col("snapshot_date").desc_nulls_last(),
+        F.col("vehicle_id").asc_nulls_first(),
+        F.col("ingest_run").asc_nulls_first(),
     )
     return df.select("snapshot_date", "vehicle_id", "ingest_run", "ingest_file")
 
