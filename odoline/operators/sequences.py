@@ -38,6 +38,11 @@ def _asc(names: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in names]
 
 
+def _tie_position(w) -> Column:
+    """1, 2, ... over rows tied on the whole order (1 for a row without ties)."""
+    return F.row_number().over(w) - F.rank().over(w) + 1
+
+
 # A neighbour: (source column, offset, default); offset -1 is the previous row, +1 the next.
 Shift = tuple[str, int, object]
 # A running aggregate: (function name, source column); "sum", "min" or "max".
@@ -49,9 +54,12 @@ _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 class WindowSteps:
     """Neighbours and running totals with plain windows, one key per task."""
 
-    def shifted(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift]) -> DataFrame:
+    def shifted(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift], tie_number: str | None = None
+    ) -> DataFrame:
+        """Neighbours in ``order``; with ``tie_number`` also each row's position among rows tied on it."""
         w = Window.partitionBy(*keys).orderBy(*_asc(order))
-        cols = {}
+        cols = {tie_number: _tie_position(w)} if tie_number else {}
         for name, (src, offset, default) in shifts.items():
             fn = F.lag if offset < 0 else F.lead
             cols[name] = fn(src, abs(offset), default).over(w) if default is not None else fn(src, abs(offset)).over(w)
@@ -75,7 +83,10 @@ class ChunkedSteps:
         self.chunks = max(1, int(chunks))
         self.max_broadcast_rows = max_broadcast_rows
 
-    def shifted(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift]) -> DataFrame:
+    def shifted(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift], tie_number: str | None = None
+    ) -> DataFrame:
+        """As ``WindowSteps.shifted``; rows tied on the whole order share a chunk, so ``tie_number`` is local."""
         keys, order = list(keys), list(order)
         # Chunk ids come from a sampled range partitioning, so they are fixed
         # once by a reliable checkpoint: the rows and their chunk edges must
@@ -87,6 +98,7 @@ class ChunkedSteps:
         sources = sorted({src for src, _, _ in shifts.values()})
         with_local = ranged.withColumns(
             {
+                **({tie_number: _tie_position(local)} if tie_number else {}),
                 "_is_first": F.lag(F.lit(1)).over(local).isNull(),
                 "_is_last": F.lead(F.lit(1)).over(local).isNull(),
                 **{f"_local_{n}": (F.lag if off < 0 else F.lead)(src).over(local) for n, (src, off, _) in shifts.items()},

@@ -37,19 +37,6 @@ def distance_totals(df: DataFrame, prefix: str = COUNTER_PREFIX, scale: int = 2)
     return df.withColumns(total_expressions(prefix, scale))
 
 
-def number_copies(df: DataFrame, keys: Sequence[str] = VEHICLE) -> DataFrame:
-    """``copy_no`` 1, 2, ... over exact copies of a row (equal in every column but this one).
-
-    Used as the last tie-breaker of the ordered windows, so the first copy
-    is first in every order and the job's result does not depend on which
-    copy a shuffle delivers first.  The partition columns include the
-    vehicle columns, so rows clustered by vehicle need no further exchange.
-    """
-    cols = list(keys) + [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*cols).orderBy(F.lit(1))
-    return df.withColumn("copy_no", F.row_number().over(w))
-
-
 def time_columns(columns: Sequence[str], value: str = "km_tot") -> list[str]:
     """Row order within a vehicle: extract date, load columns, reading, then the row itself."""
     return order_names((*TIE, value), columns, ROW_TIE)
@@ -64,8 +51,14 @@ def by_time(columns: Sequence[str], keys: Sequence[str] = VEHICLE, value: str =
 
 
 def reading_delta(df: DataFrame, keys: Sequence[str] = VEHICLE, value: str = "km_tot", steps=WINDOWS) -> DataFrame:
-    """``prev_km_tot`` (0 for a vehicle's first row) and the unrounded ``km_delta``."""
-    df = steps.shifted(df, keys, time_columns(df.columns, value), {"prev_km_tot": (value, -1, 0.0)})
+    """``prev_km_tot`` (0 for a vehicle's first row) and the unrounded ``km_delta``.
+
+    Rows tied on the whole reading order are exact copies; the same sort
+    numbers them (``copy_no``), so the first copy takes the reading's delta
+    and is first in every later order, without a sort of its own.
+    """
+    number = "copy_no" if "copy_no" not in df.columns else None
+    df = steps.shifted(df, keys, time_columns(df.columns, value), {"prev_km_tot": (value, -1, 0.0)}, number)
     return df.withColumn("prev_km_tot", F.col("prev_km_tot").cast("double")).withColumn(
         "km_delta", F.col(value) - F.col("prev_km_tot")
     )

@@ -39,7 +39,7 @@ from odoline.operators.terms import (
     completion_ratio,
     served_days,
 )
-from odoline.operators.usage import distance_totals, number_copies, vehicle_usage
+from odoline.operators.usage import distance_totals, vehicle_usage
 
 
 def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,13 +54,13 @@ def clean_with_totals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def by_vehicle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cluster raw rows by vehicle once, then clean them and number exact copies there.
+    """Cluster raw rows by vehicle once, then clean them there.
 
     The one hash exchange comes right after the scan, so the row parsing
     runs in every post-shuffle task whatever the file layout, and every
     later window and the final duplicate removal reuse the clustering.
     """
-    return raw.repartition(*VEHICLE).transform(clean_with_totals, rules).transform(number_copies, VEHICLE)
+    return raw.repartition(*VEHICLE).transform(clean_with_totals, rules)
 
 
 def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY):
@@ -75,7 +75,7 @@ def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPo
         VEHICLE,
         policy,
         lambda rows: by_vehicle(rows, rules),
-        lambda rows: rows.transform(clean_with_totals, rules).transform(number_copies, VEHICLE),
+        lambda rows: rows.transform(clean_with_totals, rules),
     )
 
 
