@@ -22,7 +22,7 @@ from odoline.sources.tables import cut_lineage
 
 
 def plate_edges(snapshots: DataFrame) -> DataFrame:
-    plate = F.upper(F.trim(F.col("plate")))
+    plate = F.upper(F.regexp_replace(F.col("plate"), r"^\s+|\s+$", ""))
     return (
         snapshots.where(F.col("vehicle_id").isNotNull() & F.col("plate").isNotNull())
         .select("vehicle_id", plate.alias("plate"))
