@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from odoline.model import STATUS_COLUMNS
 from odoline.operators import changes, cleaning, quality
-from odoline.plans import history, scoring_jobs, status, usage_reports
+from odoline.plans import history, jobs, scoring_jobs, status, usage_reports
 from odoline.sources import publish_dated_table, read_snapshots, read_stage, write_stage
 from tests.helpers import as_multiset, spark_rows
 
@@ -155,3 +155,11 @@ def test_forecast_and_anomalies_cover_their_rows(spark, medium_dir):
     anomalies = scoring_jobs.counter_anomaly_scoring(spark, medium_dir)
     assert anomalies.count() == status.usage_rows(read_snapshots(spark, medium_dir)).count()
     assert anomalies.where(F.col("reset") & F.col("dip")).count() == 0
+
+
+def test_scan_follows_the_data_folder(spark, small_dir, medium_dir):
+    small = jobs.scan_snapshots(spark, small_dir).count()
+    medium = jobs.scan_snapshots(spark, medium_dir).count()
+    assert small == read_snapshots(spark, small_dir).count()
+    assert medium == read_snapshots(spark, medium_dir).count()
+    assert jobs.scan_snapshots(spark, small_dir).count() == small
