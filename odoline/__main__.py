@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--db", default="telematics", help="database of the published table")
     parser.add_argument("--prefix", default="subscription_status", help="table name before the date")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("odoline-status").getOrCreate()
+    spark = SparkSession.builder.appName("odoline-status").config("spark.ui.enabled", "false").getOrCreate()
     status = subscription_status(read_snapshots(spark, args.data), args.as_of)
     published = publish_dated_table(status, args.db, args.prefix, args.as_of).first()
     print(f"{published['table_name']}\t{published['row_count']}")

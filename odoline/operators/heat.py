@@ -28,15 +28,30 @@ class HotKeyPolicy:
 DEFAULT_POLICY = HotKeyPolicy()
 
 
+# Hot-key lists already found in this process, by input plan; at most this many are kept.
+_FOUND: dict = {}
+_FOUND_LIMIT = 64
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
     """The largest keys above the task limit (at most ``max_hot_keys``), with row counts.
 
     A grouped count over the key columns only, combined on the map side,
     then a top-k: only the bounded list of hot keys reaches the driver.
+    The answer is remembered per input plan: it only picks the faster path,
+    and both paths give the same rows, so a stale answer costs time, never
+    correctness.
     """
+    memo = (rows.semanticHash(), tuple(keys), policy)
+    if memo in _FOUND:
+        return _FOUND[memo]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > policy.max_rows_per_task)
-    return [r.asDict() for r in hot.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()]
+    found = [r.asDict() for r in hot.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()]
+    if len(_FOUND) >= _FOUND_LIMIT:
+        _FOUND.pop(next(iter(_FOUND)))
+    _FOUND[memo] = found
+    return found
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], hot: list[dict]) -> tuple[DataFrame, DataFrame]:
