@@ -6,10 +6,8 @@ from odoline.functions.columns import (
     day_first_date,
     days_between,
     decimal_text_is_valid,
-    null_safe_equal,
     order_names,
     parse_decimal_text,
-    round_half_up,
 )
 
 __all__ = [
@@ -18,8 +16,6 @@ __all__ = [
     "day_first_date",
     "days_between",
     "decimal_text_is_valid",
-    "null_safe_equal",
     "order_names",
     "parse_decimal_text",
-    "round_half_up",
 ]

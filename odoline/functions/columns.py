@@ -51,8 +51,6 @@ def parse_decimal_text(text: str | Column, scale: int = 2) -> Column:
     return F.round(F.coalesce(value, F.lit(0.0)), scale)
 
 
-def round_half_up(value: str | Column, scale: int = 2) -> Column:
-    return F.round(_col(value), scale)
 
 
 def days_between(end: str | Column, start: str | Column) -> Column:
@@ -60,9 +58,6 @@ def days_between(end: str | Column, start: str | Column) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
-def null_safe_equal(left, right, columns: Iterable[str]) -> Column:
-    """Join condition that treats NULL as an ordinary key value."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
 def order_names(leading, available, tail=()) -> list[str]:

@@ -69,9 +69,6 @@ def clear_reactivated_revocation(df: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def valid_term() -> Column:
-    """Enrolment not after activation and an annual term (NULL dates fail)."""
-    return F.coalesce(F.col("enrolled_on") <= F.col("activated_on"), F.lit(False)) & annual_term()
 
 
 def filter_valid_terms(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

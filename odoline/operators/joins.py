@@ -32,10 +32,3 @@ def join_checked(
     right = F.broadcast(small) if fits_broadcast(small, max_rows) else small
     return big.join(right, on, how)
 
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odoline.functions import ascending_order, days_between, order_names
+from odoline.functions import days_between, order_names
 from odoline.model import DEFAULT_RULES, ROW_TIE, SUBSCRIPTION, TIE, Rules
 from odoline.operators.sequences import WINDOWS
 
@@ -36,12 +36,8 @@ def revocation_columns(columns: Sequence[str]) -> list[str]:
     return order_names(("revoked_on", *TIE), columns, ROW_TIE)
 
 
-def revocation_order(columns: Sequence[str]) -> list[Column]:
-    return ascending_order(("revoked_on", *TIE), columns, ROW_TIE)
 
 
-def by_revocation(columns: Sequence[str], keys: Sequence[str] = SUBSCRIPTION):
-    return Window.partitionBy(*keys).orderBy(*revocation_order(columns))
 
 
 def _debounced(prev_revoked: Column, rules: Rules) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoline.model import TERM, VEHICLE
-from odoline.operators import allowances, approx, linking, reports, usage
+from odoline.operators import allowances, approx, linking, reports
 from odoline.plans import status
 from odoline.plans.audit import revocation_audit as audit_revocations
 from odoline.sources import read_snapshots, read_table
