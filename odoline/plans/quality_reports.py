@@ -42,12 +42,9 @@ def provider_file_gaps(
     ).select("provider", "gap_start", "gap_end", "days")
 
 
-def invalid_row_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rows the status job drops, with reasons; written to ``table`` when one is named."""
-    rows = quality.invalid_rows(read_snapshots(spark, data_dir))
-    if table:
-        publish_table(rows, table, fmt="parquet")
-        rows = spark.table(table)
+def invalid_row_quarantine(spark: SparkSession, data_dir: str, table: str = "odoline.invalid_snapshot_rows") -> DataFrame:
+    """Write the rows the status job drops, with their reason, to ``table`` and read them back."""
+    rows = spark.table(publish_table(quality.invalid_rows(read_snapshots(spark, data_dir)), table, fmt="parquet"))
     return rows.select(*IDS, "enrolled_on", "activated_on", "expires_on", "reason")
 
 

@@ -8,19 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odoline.operators import registry
 from odoline.plans import status
-from odoline.sources import read_snapshots, read_table
+from odoline.sources import publish_table, read_snapshots, read_table
+from odoline.sources.registry_store import read_registry, upsert_changes
+from odoline.sources.tables import new_version, work_root
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_merge(read_table(spark, data_dir, "enrolment_changes"))
 
 
-def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _registry(spark, data_dir)
+def registry_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Upsert the whole change feed into a registry table (a fresh one by default) and read it back."""
+    folder = folder or f"{work_root(spark)}/registry/{new_version()}"
+    upsert_changes(spark, folder, read_table(spark, data_dir, "enrolment_changes"))
+    return read_registry(spark, folder)
 
 
-def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.registry_history(read_table(spark, data_dir, "enrolment_changes"))
+def registry_history(spark: SparkSession, data_dir: str, table: str = "odoline.registry_history") -> DataFrame:
+    """Write every version of every term as the history table and read it back."""
+    history = registry.registry_history(read_table(spark, data_dir, "enrolment_changes"))
+    return spark.table(publish_table(history, table, fmt="parquet"))
 
 
 def renewal_rate(spark: SparkSession, data_dir: str, grace_days: int = 30) -> DataFrame:
