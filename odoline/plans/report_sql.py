@@ -274,3 +274,13 @@ REGISTRY_SNAPSHOT_MISMATCH = with_chain(
     "FROM registry r FULL OUTER JOIN snap s ON r.vehicle_id = s.vehicle_id AND r.provider = s.provider "
     "AND r.activated_on = s.activated_on"
 ).replace("\n, registry AS", ", registry AS")
+
+REVOCATION_AUDIT = with_chain(
+    "SELECT vehicle_id, provider, snapshot_date, ingest_run, ingest_file, revoked_text, reported AS revoked_on, "
+    "CASE WHEN reported IS NULL THEN 'unreadable' "
+    "WHEN reported = activated_on THEN 'same_day' "
+    "WHEN date_diff('day', reported, reactivated_on) BETWEEN 0 AND 90 THEN 'reactivated' "
+    "WHEN debounce_fired THEN 'debounce' WHEN moving_fired THEN 'moving' "
+    "WHEN revoked_on IS NULL THEN 'renewal' ELSE 'kept' END AS reason "
+    f"FROM (SELECT *, {_date('revoked_text')} AS reported FROM history) WHERE revoked_text IS NOT NULL"
+)

@@ -74,7 +74,7 @@ _PASS = (
 
 STATUS_CHAIN = f"""
 required AS (
-  SELECT * FROM snapshots
+  SELECT *, revoked_on AS revoked_text FROM snapshots
   WHERE plan_type IS NOT NULL AND enrolled_on IS NOT NULL
     AND activated_on IS NOT NULL AND expires_on IS NOT NULL
 ),
@@ -97,7 +97,7 @@ clean AS (
   WHERE enrolled_on <= activated_on AND date_diff('day', activated_on, expires_on) IN (365, 366)
 ),
 counters AS (
-  SELECT {_PASS}, enrolled_on, activated_on, expires_on, revoked_on, reactivated_on,
+  SELECT {_PASS}, enrolled_on, activated_on, expires_on, revoked_on, reactivated_on, revoked_text,
     {_counters()},
     coalesce(km_allowance, 0) AS km_allowance, coalesce(threshold, 0) AS threshold,
     coalesce(ingest_week, 0) AS ingest_week, coalesce(ingest_run, 0) AS ingest_run
@@ -136,12 +136,16 @@ prev_rev AS (
   FROM usage
   WINDOW w AS (PARTITION BY {_SUB} ORDER BY revoked_on NULLS FIRST, {_TIE}, {_tail('revoked_on')})
 ),
+fired AS (
+  SELECT *,
+    coalesce(revoked_on IS NOT NULL AND date_diff('day', prev_revoked_on, revoked_on) <= 90, false) AS debounce_fired,
+    coalesce(revoked_on IS NOT NULL AND km_lifetime > prev_km_lifetime, false) AS moving_fired
+  FROM prev_rev
+),
 debounced AS (
   SELECT * EXCLUDE (prev_revoked_on, prev_km_lifetime) REPLACE (
-    CASE WHEN revoked_on IS NOT NULL AND date_diff('day', prev_revoked_on, revoked_on) <= 90 THEN NULL
-         WHEN revoked_on IS NOT NULL AND km_lifetime > prev_km_lifetime THEN NULL
-         ELSE revoked_on END AS revoked_on)
-  FROM prev_rev
+    CASE WHEN debounce_fired OR moving_fired THEN NULL ELSE revoked_on END AS revoked_on)
+  FROM fired
 ),
 enrolment AS (
   SELECT * REPLACE (min(enrolled_on) OVER (PARTITION BY {_SUB} ORDER BY revoked_on NULLS FIRST
