@@ -9,10 +9,12 @@ import pytest
 from odoline.model import VEHICLE
 from odoline.operators import reports
 from odoline.plans import status
+from odoline.plans.audit import audited_rows
 from odoline.sources import read_snapshots
 from tests.helpers import as_multiset, spark_rows
 
 AS_OF = dt.date(2024, 1, 1)
+AUDIT_COLUMNS = ["vehicle_id", "provider", "snapshot_date", "ingest_run", "ingest_file", "revoked_text", "reported_on", "reason"]
 # Every vehicle with more than 60 rows counts as hot, in chunks of 400 rows.
 FORCED = status.HotKeyPolicy(max_rows_per_task=60, max_hot_keys=10_000, rows_per_chunk=400)
 
@@ -55,3 +57,19 @@ def test_provider_switches_match(raw):
     plain = reports.provider_switches(clean, policy=None)
     split = reports.provider_switches(clean, policy=FORCED)
     assert as_multiset(spark_rows(split)) == as_multiset(spark_rows(plain))
+
+
+def test_audit_matches(raw):
+    plain = audited_rows(raw, policy=None).select(*AUDIT_COLUMNS)
+    split = audited_rows(raw, policy=FORCED).select(*AUDIT_COLUMNS)
+    assert as_multiset(spark_rows(split)) == as_multiset(spark_rows(plain))
+
+
+def test_counter_resets_match(raw):
+    def resets(rows, steps):
+        return reports.counter_resets(reports.with_previous_activation(rows, VEHICLE, "km_tot", steps))
+
+    cols = [*VEHICLE, "snapshot_date", "ingest_run", "ingest_file", "prev_km_tot", "km_tot", "renewal"]
+    plain = status.per_part(raw, resets, policy=None).select(*cols)
+    split = status.per_part(raw, resets, policy=FORCED).select(*cols)
+    assert as_multiset(spark_rows(split)) == as_multiset(spark_rows(plain))
