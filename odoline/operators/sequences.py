@@ -74,9 +74,10 @@ class ChunkedSteps:
     """Neighbours and running totals for keys too large for one task.
 
     ``chunks`` is the number of range partitions the rows are spread over.
-    The boundary table has at most (keys + chunks) rows, so it is broadcast;
-    the per-day running-total table is joined by broadcast only after a size
-    check (``max_broadcast_rows``) and by a shuffle join beyond it.
+    The boundary table has at most (keys + chunks) rows and the per-day
+    running-total table one row per key and day; both are joined by
+    broadcast after a size check (``max_broadcast_rows``) and by a shuffle
+    join beyond it.
     """
 
     def __init__(self, chunks: int, max_broadcast_rows: int = BROADCAST_ROW_LIMIT):
@@ -117,7 +118,7 @@ class ChunkedSteps:
             F.lead("_head").over(across).alias("_next_head"),
         )
         cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_chunk") == F.col("_e_chunk")]
-        joined = with_local.join(F.broadcast(edges), _and(cond), "left")
+        joined = join_checked(with_local, edges, _and(cond), "left", self.max_broadcast_rows)
         out = {}
         for name, (src, offset, default) in shifts.items():
             edge = F.col("_prev_tail")[src] if offset < 0 else F.col("_next_head")[src]
