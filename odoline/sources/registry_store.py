@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoline.operators.registry import REGISTRY_COLUMNS, TERM_KEY, winning_changes
-from odoline.sources.bucketed import create_bucketed, exists_bucketed, read_bucketed, replace_buckets
+from odoline.sources.bucketed import exists_bucketed, read_bucketed, replace_buckets, write_bucketed
 
 CHANGE_SCHEMA = (
     "change_id bigint, vehicle_id string, provider string, plan_type string, vehicle_category string, "
@@ -34,7 +34,9 @@ def upsert_changes(spark: SparkSession, folder: str, changes: DataFrame, buckets
     Applying the same changes again leaves the table as it was.
     """
     if not exists_bucketed(spark, folder):
-        create_bucketed(spark, folder, CHANGE_SCHEMA, TERM_KEY, buckets)
+        columns = [f.split(" ")[0] for f in CHANGE_SCHEMA.split(", ")]
+        write_bucketed(winning_changes(changes.select(*columns)).select(*columns), folder, TERM_KEY, buckets)
+        return
     current = read_bucketed(spark, folder)
     changes = changes.select(*current.columns)
 
