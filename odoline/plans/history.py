@@ -74,9 +74,13 @@ def incremental_status(
     cutoff: dt.date = DEFAULT_CUTOFF_A,
     as_of: dt.date = DEFAULT_AS_OF,
     folder: str | None = None,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Status built from the rows loaded by ``cutoff``, then refreshed with the later rows."""
+    """Status built from the rows loaded by ``cutoff``, then refreshed with the later rows.
+
+    ``buckets`` sets how finely the stored table is split; a refresh rewrites
+    only the buckets of vehicles that received rows.
+    """
     raw = read_snapshots(spark, data_dir)
     folder = folder or f"{work_root(spark)}/status_tables/{new_version()}"
     first = status.subscription_status(changes.cut(raw, cutoff), as_of)

@@ -20,6 +20,8 @@ from odoline.sources.bucketed import bucket_of
 
 
 class Landing:
+    """Micro-batches of one feed, landed under ``folder`` and bucketed by ``keys``."""
+
     def __init__(self, folder: str, keys: Sequence[str], buckets: int = 64):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
