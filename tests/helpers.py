@@ -45,29 +45,10 @@ def as_multiset(rows: list[tuple], digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def _per_column(rows: list[tuple], cols: list[str], derived: list[str], digits: int) -> Counter:
-    """Each derived column separately, beside the other columns.
-
-    Exact copies of a row may share out their derived values in any order,
-    so only each column's values within a group of copies are compared.
-    """
-    ids = [i for i, c in enumerate(cols) if c not in derived]
-    out = Counter()
-    for r in rows:
-        key = tuple(_norm(r[i], digits) for i in ids)
-        for d in derived:
-            out[(d, key, _norm(r[cols.index(d)], digits))] += 1
-    return out
-
-
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6, derived: list[str] | None = None) -> None:
+def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
     cols = spark_df.columns
-    if derived:
-        got = _per_column(spark_rows(spark_df), cols, derived, digits)
-        want = _per_column(duckdb_rows(data_dir, sql, cols), cols, derived, digits)
-    else:
-        got = as_multiset(spark_rows(spark_df), digits)
-        want = as_multiset(duckdb_rows(data_dir, sql, cols), digits)
+    got = as_multiset(spark_rows(spark_df), digits)
+    want = as_multiset(duckdb_rows(data_dir, sql, cols), digits)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
