@@ -36,13 +36,32 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job work: the session's checkpoint folder, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Shared folder for job work: the session's checkpoint folder.
+
+    It is taken from ``spark.checkpoint.dir``, or else from the Spark context.
+    Only a session that runs in one process may go without: its warehouse
+    folder serves then.  On a cluster the lack of a shared folder is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_odoline_work"
     return root.rstrip("/")
 
 
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    Later steps start from the files, so nothing before them is computed
+    twice, and a lost executor costs only its own tasks.
+    """
+    path = f"{work_root(df.sparkSession)}/scratch/{name}-{new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _location(spark: SparkSession, name: str) -> str | None:
     row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
     return None if row is None else row["data_type"].strip()
