@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoline.llm import contamination, language, packing, quality, rules, secrets, token_counts
+from odoline.llm import contamination, language, language_model, packing, quality, rules, secrets, similar, token_counts
 from odoline.llm.tokenizers_io import tokenizer_file
 from odoline.sources.tables import new_version, read_table, work_root, write_scratch
 
@@ -33,6 +33,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(measured.withColumn("held_out", held_out), model, threshold=0.3)
 
 
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document in a model learned from six sevenths of them."""
+    held_out = _bucket("doc_id", 7) == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learned"), "text")
+    return language_model.score_texts(docs, "learned").drop("learned")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document in a lower-casing word vocabulary, and whether it exceeds 2,048."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -64,6 +71,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by an overlap of four fifths of their five-word shingles."""
+    return similar.similar_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the quality rules keep, judged within their language and source."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")

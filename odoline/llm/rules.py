@@ -38,7 +38,7 @@ class Limit:
 LIMITS = (
     Limit("symbols", "n_symbols / greatest(word_chars, 1)", 0.05),
     Limit("dup_lines", "n_dup_lines / greatest(n_lines, 1)", 0.25),
-    Limit("repeats", "n_repeat_words / greatest(n_words, 1)", 0.15),
+    Limit("repeats", "n_repeat_words / greatest(n_words, 1)", 0.25),
     Limit("word_length", "word_chars / greatest(n_words, 1)", 2.0, both_sides=True),
 )
 
