@@ -17,10 +17,8 @@ their pairs.
 
 from __future__ import annotations
 
-import functools
 import pickle
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +30,17 @@ from pyspark.sql import functions as F
 from odoline.llm.batches import pieces, whole_text
 from odoline.llm.elias_fano import BigramTrie, dequantise
 from odoline.llm.token_counts import frequent_words
+from odoline.llm.words import word_hashes
 
 BLOCK_BYTES = 16 << 20
 SLICES = 64
 FREQUENT_CONTEXTS = 64
-CACHED_WORDS = 500_000
 
 #: Weight of what followed a word before, against how frequent the next word is by itself.
 CONTEXT_WEIGHT = 0.4
 
-END = xxhash.xxh3_64_intdigest(b"")
+#: Stands for the end of a text among the hashes of its words.
+END = np.uint64(0x243F6A8885A308D3)
 ROW = "shard int, block bigint, texts boolean, content binary"
 
 
@@ -60,21 +59,10 @@ def _load(content: bytes) -> list[np.ndarray]:
     ]
 
 
-@functools.cache
-def _word_hashes() -> dict[bytes, int]:
-    return {}
-
-
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in turn, an end after each text, and the tokens of each text."""
-    hashes = _word_hashes()
-    if len(hashes) > CACHED_WORDS:
-        hashes.clear()
-    words = [[*t.encode().lower().split(), b""] for t in texts]
-    for word in set(chain.from_iterable(words)).difference(hashes):
-        hashes[word] = xxhash.xxh3_64_intdigest(word)
-    lengths = np.array([len(w) for w in words], np.uint32)
-    return np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum())), lengths
+    words, counts = word_hashes(texts)
+    return np.insert(words, np.cumsum(counts), END), (counts + 1).astype(np.uint32)
 
 
 def _pairs(numbers: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +113,7 @@ def _ask(batches: Iterator[pa.RecordBatch], n_shards: int, frequent: np.ndarray)
 
     def block() -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).combine_chunks()
-        tokens, lengths = _tokens(rows["text_in"].to_pylist())
+        tokens, lengths = _tokens(rows["text_in"].combine_chunks())
         learned = np.array(rows["learned_in"].to_pylist(), np.float64)
         asked, kept = _questions(tokens, lengths, learned, n_shards, frequent)
         sink = pa.BufferOutputStream()
@@ -221,8 +209,7 @@ def score_texts(docs: DataFrame, learned: str, column: str = "text", shard_bytes
     text = whole_text(column)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_shards = max(1, -(-size // shard_bytes))
-    words = [w.encode().lower() for w in frequent_words(docs, FREQUENT_CONTEXTS, column)]
-    frequent = np.array([END, *map(xxhash.xxh3_64_intdigest, words)], np.uint64)
+    frequent = np.append(word_hashes(pa.array(frequent_words(docs, FREQUENT_CONTEXTS, column), pa.string()))[0], END)
 
     taught = F.coalesce(F.col(f"`{learned}`"), F.lit(False))
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], taught.alias("learned_in"), text.alias("text_in"))

@@ -13,17 +13,16 @@ documents that are still apart; those are compared one by one, all of them.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoline.llm.batches import map_texts, pieces, whole_text
+from odoline.llm.words import word_hashes
 from odoline.operators.components import connected_components
 from odoline.sources.tables import write_scratch
 
@@ -33,43 +32,41 @@ LEAST_PERCENT = 80
 # Frequencies are counted in this many shared counters, whatever the number of shingles.
 COUNTERS = 1 << 20
 
-# The most shingles that two prefixes can be required to share.
-MOST_SHARED = 6
-CACHED_WORDS = 500_000
+# What part of a set's size its prefix must share with a similar one; the choice is by estimated candidates.
+SHARED_PARTS = (10, 5, 3)
 
 
-@functools.cache
-def _word_hashes() -> dict[bytes, int]:
-    return {}
-
-
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes; empty for a text without words.
 
     Letters A-Z are lower-cased.  A text with fewer words than a shingle has
     its whole sequence as the only one.
     """
-    hashes = _word_hashes()
-    if len(hashes) > CACHED_WORDS:
-        hashes.clear()
-    words = [t.encode().lower().split() for t in texts]
-    for word in set(chain.from_iterable(words)).difference(hashes):
-        hashes[word] = xxhash.xxh3_64_intdigest(word)
-    out = []
-    for own in words:
-        codes = np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own))
-        size = min(SHINGLE_WORDS, len(own))
-        if not size:
-            out.append(codes)
-            continue
-        mixed = np.full(len(own) - size + 1, size, np.uint64)
-        for k in range(size):
-            mixed = (mixed ^ codes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        out.append(np.unique(mixed))
+    words, counts = word_hashes(texts)
+    # Windows over all texts at once; those that cross into the next text are never taken.
+    rolled = _windows(words, SHINGLE_WORDS)
+    out, at = [], 0
+    for n in counts.tolist():
+        if n >= SHINGLE_WORDS:
+            own = np.sort(rolled[at : at + n - SHINGLE_WORDS + 1])
+            fresh = np.ones(len(own), bool)
+            np.not_equal(own[1:], own[:-1], out=fresh[1:])
+            out.append(own[fresh])
+        else:
+            out.append(_windows(words[at : at + n], n) if n else words[:0])
+        at += n
     return out
 
 
+def _windows(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` words."""
+    mixed = np.full(max(0, len(words) - size + 1), size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ words[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def _node(shingles: np.ndarray) -> int | None:
     """One number for a set; sets are taken as equal when these are."""
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
@@ -92,7 +89,7 @@ def describe_documents(docs: DataFrame, key: str, column: str = "text") -> DataF
         for batch in batches:
             doc_type = batch.column("doc").type
             for piece in pieces(batch, "text_in"):
-                sets = shingle_sets(piece.column("text_in").to_pylist())
+                sets = shingle_sets(piece.column("text_in"))
                 counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
                 nodes, sizes = pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays([piece.column("doc"), nodes, sizes, pa.nulls(len(sets), pa.binary())], names=names)
@@ -119,43 +116,51 @@ def frequency_classes(described: DataFrame) -> np.ndarray:
 def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int]:
     """The shingles of a set by which it is found, and how many of them a similar set must share.
 
-    The cost of a prefix is what its shingles' frequencies add up to.  While
-    it is high, one more shingle to share, and so one more in the prefix,
-    cuts the candidates that come by chance.
+    Sets that share ``shared`` shingles with a prefix are at most as many as
+    its shingles' holders together, divided by ``shared``.  The part to share
+    that promises the fewest candidates is taken, the smallest of equals, with
+    frequencies counted above the usual.
     """
+    n = len(shingles)
     frequency = classes[_counter(shingles)]
     ordered = np.lexsort((shingles, frequency))
-    overlap = -(-len(shingles) * LEAST_PERCENT // 100)
-    least = len(shingles) - overlap + 1
-    shared = 1
-    while shared < min(MOST_SHARED, overlap):
-        cost = (np.exp2(frequency[ordered[: least + shared - 1]]) - 1).sum()
-        if cost < 4**shared:
-            break
-        shared += 1
-    return shingles[ordered[: least + shared - 1]], shared
+    holders = np.cumsum(np.exp2(frequency[ordered]) - 1)
+    alone = n + (-n * LEAST_PERCENT // 100)
+    choices = [1 + n // part for part in SHARED_PARTS]
+    shared = min(choices, key=lambda s: holders[alone + s - 1] / s)
+    return shingles[ordered[: alone + shared]], shared
 
 
 def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text") -> DataFrame:
-    """Prefix shingles that several different sets have: shingle, node, needed."""
+    """Prefix shingles that different sets have, for sets that share enough: node, shingle, size, needed, weight.
+
+    A set weighs more the more others have its shingles; the text that near
+    copies were made from outweighs them.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(classes)
 
     def post(texts: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
-        found, nodes, needed = [np.empty(0, np.uint64)], [], []
-        for shingles in shingle_sets(texts.to_pylist()):
+        parts = [(np.empty(0, np.uint64), 0, 0, 0)]
+        for shingles in shingle_sets(texts):
             if len(shingles):
                 first, shared = prefix(shingles, sent.value)
-                found.append(first)
-                nodes.append(np.full(len(first), _node(shingles)))
-                needed.append(np.full(len(first), shared, np.int8))
-        join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts]).astype(kind)
-        columns = [pa.array(np.concatenate(found).view(np.int64)), pa.array(join(nodes, np.int64)), pa.array(join(needed, np.int8))]
-        return pa.array([], pa.int32()), columns
-
-    rows = map_texts(docs.select(column), post, {"shingle": "bigint", "node": "bigint", "needed": "tinyint"}, column)
+                parts.append((first, _node(shingles), len(shingles), shared))
+        found, *rest = zip(*parts, strict=True)
+        lengths = [len(f) for f in found]
+        columns = [np.concatenate(found).view(np.int64), *(np.repeat(np.array(r, np.int64), lengths) for r in rest)]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        return pa.array([], pa.int32()), [pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)]
+
+    new = {"shingle": "bigint", "node": "bigint", "size": "int", "needed": "int"}
+    rows = map_texts(docs.select(column), post, new, column)
     same = Window.partitionBy("shingle")
-    apart = rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
-    return apart.select("shingle", "node", "needed").distinct()
+    spread = {"low": F.min("node"), "high": F.max("node"), "holders": F.count(F.lit(1))}
+    apart = rows.withColumns({n: f.over(same) for n, f in spread.items()}).where("low < high")
+    met = write_scratch(apart.select(*new, "holders").distinct(), "met")
+    # The smallest set that could be similar has four fifths of the size and asks for the least.
+    least = 1 + F.floor(F.ceil(F.col("size") * LEAST_PERCENT / 100) / SHARED_PARTS[0])
+    nodes = met.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
+    return met.join(nodes.where(F.col("n") >= least).select("node", "weight"), "node").drop("holders")
 
 
 def _sets_of(docs: DataFrame, key: str, described: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -165,13 +170,13 @@ def _sets_of(docs: DataFrame, key: str, described: DataFrame, nodes: DataFrame,
     chosen = texts.join(holders.hint("shuffle_hash"), "holder").select("node", "text")
 
     def rebuild(batch: pa.Array) -> tuple[None, list[pa.Array]]:
-        sets = shingle_sets(batch.to_pylist())
+        sets = shingle_sets(batch)
         nodes = pa.array([_node(s) for s in sets], pa.int64())
         return None, [nodes, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
     rebuilt = map_texts(chosen, rebuild, {"own": "bigint", "shingles": "array<bigint>"})
     # Keys may repeat with another text; such a text isn't the set's.
-    return rebuilt.where("own = node").select("node", "shingles").dropDuplicates(["node"])
+    return rebuilt.where("own = node").select("node", "shingles")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,36 +188,40 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= LEAST_PERCENT * union).select("a", "b")
 
 
-def _apart(postings: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Postings with their node's component and the smallest and largest of the shingle, where these differ."""
-    if components is None:
-        placed = postings.withColumn("component", F.col("node"))
-    else:
-        placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _comparable(size: str, other: str) -> Column:
+    """Whether sets of these sizes can overlap enough."""
+    return 100 * F.least(size, other) >= LEAST_PERCENT * F.greatest(size, other)
+
+
+def _leader_pairs(postings: DataFrame) -> DataFrame:
+    """Each node with the one it shares most shingles with, among the weightiest holders of its shingles."""
     same = Window.partitionBy("shingle")
-    spread = placed.withColumns({
-        "leader": F.min(F.struct("component", "node")).over(same), "high": F.max("component").over(same),
-    })
-    return spread.where("leader.component < high")
+    led = postings.withColumn("leader", F.max(F.struct("weight", "node", "size")).over(same))
+    led = led.where(F.col("node") != F.col("leader.node")).where(_comparable("size", "leader.size"))
+    shared = led.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
 
 
-def similar_pairs(postings: DataFrame, sets: DataFrame, leader_rounds: int = 2) -> DataFrame:
-    """Pairs of similar nodes that connect all nodes which links connect."""
-    links, components = None, None
-    for _ in range(leader_rounds):
-        apart = _apart(postings, components).where("component > leader.component")
-        shared = apart.groupBy("node", F.col("leader.node").alias("leader")).count()
-        best = shared.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        fresh = write_scratch(_similar(best.toDF("a", "b"), sets), "links")
-        links = fresh if links is None else links.union(fresh)
-        components = write_scratch(connected_components(links), "components")
-    rest = write_scratch(_apart(postings, components).select("shingle", "node", "needed", "component"), "apart")
-    other = rest.toDF("shingle", "b", "b_needed", "b_component")
-    met = rest.join(other, "shingle").where("node < b AND component != b_component")
-    pairs = met.groupBy(F.col("node").alias("a"), "b").agg(
-        F.count(F.lit(1)).alias("n"), F.least(F.first("needed"), F.first("b_needed")).alias("needed")
+def _pairs_apart(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs of nodes in different components that share as many prefix shingles as they need to."""
+    placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    same = Window.partitionBy("shingle")
+    spread = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
+    columns = ["node", "size", "needed", "component"]
+    rest = write_scratch(spread.where("low < high").select("shingle", *columns), "apart")
+    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in columns])
+    met = rest.join(other, "shingle").where("node < other_node AND component != other_component")
+    pairs = met.where(_comparable("size", "other_size")).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.least("needed", "other_needed")).alias("needed")
     )
-    return links.union(write_scratch(_similar(pairs.where("n >= needed").select("a", "b"), sets), "links"))
+    return pairs.where("n >= needed").select("a", "b")
+
+
+def similar_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of similar nodes that connect all nodes which links connect."""
+    led = write_scratch(_similar(_leader_pairs(postings), sets), "links")
+    components = write_scratch(connected_components(led), "components")
+    return led.union(write_scratch(_similar(_pairs_apart(postings, components), sets), "links"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
