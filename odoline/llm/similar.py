@@ -32,8 +32,8 @@ LEAST_PERCENT = 80
 # Frequencies are counted in this many shared counters, whatever the number of shingles.
 COUNTERS = 1 << 20
 
-# What part of a set's size its prefix must share with a similar one; the choice is by estimated candidates.
-SHARED_PARTS = (10, 5, 3)
+# What part of a set's size its prefix usually shares with a similar one.
+SHARED_PART = 10
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -113,22 +113,26 @@ def frequency_classes(described: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(counts / (4 * max(1.0, counts.mean())), 1)).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles of a set by which it is found, and how many of them a similar set must share.
+def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The shingles by which a set is found, how many of them a similar set must share, and the least any may ask for.
 
     Sets that share ``shared`` shingles with a prefix are at most as many as
-    its shingles' holders together, divided by ``shared``.  The part to share
-    that promises the fewest candidates is taken, the smallest of equals, with
-    frequencies counted above the usual.
+    its shingles' holders together, divided by ``shared``.  The choice that
+    promises the fewest candidates is taken, with frequencies counted above
+    the usual: a tenth of the set if its rare shingles last for that, else one
+    shingle (the shortest prefix) or more than a tenth.  Only sets that
+    consist mostly of frequent shingles choose a single one, and what is
+    similar to those has many frequent shingles as well.
     """
     n = len(shingles)
     frequency = classes[_counter(shingles)]
     ordered = np.lexsort((shingles, frequency))
     holders = np.cumsum(np.exp2(frequency[ordered]) - 1)
-    alone = n + (-n * LEAST_PERCENT // 100)
-    choices = [1 + n // part for part in SHARED_PARTS]
-    shared = min(choices, key=lambda s: holders[alone + s - 1] / s)
-    return shingles[ordered[: alone + shared]], shared
+    overlap = -(-n * LEAST_PERCENT // 100)
+    choices = (1 + n // SHARED_PART, 1, 1 + n // 5, 1 + n // 3)
+    shared = min(choices, key=lambda s: holders[n - overlap + s - 1] / s)
+    frequent = np.count_nonzero(frequency) >= 0.4 * n - 3
+    return shingles[ordered[: n - overlap + shared]], shared, 1 if frequent else 1 + overlap // SHARED_PART
 
 
 def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text") -> DataFrame:
@@ -140,27 +144,29 @@ def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text")
     sent = docs.sparkSession.sparkContext.broadcast(classes)
 
     def post(texts: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
-        parts = [(np.empty(0, np.uint64), 0, 0, 0)]
+        parts, early = [(np.empty(0, np.uint64), 0, 0, 0, 0)], [np.empty(0, bool)]
         for shingles in shingle_sets(texts):
             if len(shingles):
-                first, shared = prefix(shingles, sent.value)
-                parts.append((first, _node(shingles), len(shingles), shared))
+                first, shared, least = prefix(shingles, sent.value)
+                # Two sets of one size overlap in this much of it if they are similar.
+                overlap = -(-2 * LEAST_PERCENT * len(shingles) // (100 + LEAST_PERCENT))
+                early.append(np.arange(len(first)) < len(shingles) - overlap + shared)
+                parts.append((first, _node(shingles), len(shingles), shared, least))
         found, *rest = zip(*parts, strict=True)
         lengths = [len(f) for f in found]
         columns = [np.concatenate(found).view(np.int64), *(np.repeat(np.array(r, np.int64), lengths) for r in rest)]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        return pa.array([], pa.int32()), [pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+        typed = [pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)]
+        return pa.array([], pa.int32()), [*typed, pa.array(np.concatenate(early))]
 
-    new = {"shingle": "bigint", "node": "bigint", "size": "int", "needed": "int"}
+    new = {"shingle": "bigint", "node": "bigint", "size": "int", "needed": "int", "least": "int", "early": "boolean"}
     rows = map_texts(docs.select(column), post, new, column)
     same = Window.partitionBy("shingle")
     spread = {"low": F.min("node"), "high": F.max("node"), "holders": F.count(F.lit(1))}
     apart = rows.withColumns({n: f.over(same) for n, f in spread.items()}).where("low < high")
     met = write_scratch(apart.select(*new, "holders").distinct(), "met")
-    # The smallest set that could be similar has four fifths of the size and asks for the least.
-    least = 1 + F.floor(F.ceil(F.col("size") * LEAST_PERCENT / 100) / SHARED_PARTS[0])
-    nodes = met.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
-    return met.join(nodes.where(F.col("n") >= least).select("node", "weight"), "node").drop("holders")
+    nodes = met.groupBy("node", "least").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
+    return met.join(nodes.where("n >= least").select("node", "weight"), "node").drop("holders", "least")
 
 
 def _sets_of(docs: DataFrame, key: str, described: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -202,15 +208,38 @@ def _leader_pairs(postings: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
 
 
-def _pairs_apart(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of nodes in different components that share as many prefix shingles as they need to."""
+def _placed(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """Postings with their node's component, for shingles whose holders are in several."""
     placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("shingle")
-    spread = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
+    spread = {"low": F.min("component"), "high": F.max("component"), "holders": F.count(F.lit(1))}
+    return placed.withColumns({n: f.over(same) for n, f in spread.items()}).where("low < high").drop("low", "high")
+
+
+def _peer_pairs(placed: DataFrame, attempts: int = 8) -> DataFrame:
+    """Some pairs of nodes in different components, for shingles with so many holders that all pairs are costly.
+
+    Every shingle names one holder by chance, and a node meets at most ``attempts`` of those.
+    """
+    crowded = placed.where(F.col("holders") > 4 * attempts)
+    chance = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "size", "component")
+    drawn = crowded.withColumn("peer", F.max(chance).over(Window.partitionBy("shingle")))
+    drawn = drawn.where("component != peer.component").where(_comparable("size", "peer.size"))
+    met = drawn.groupBy("node", F.pmod("shingle", F.lit(attempts)).alias("attempt")).agg(F.max("peer").alias("peer"))
+    return met.select(F.col("node").alias("a"), F.col("peer.node").alias("b")).distinct()
+
+
+def _pairs_apart(placed: DataFrame) -> DataFrame:
+    """All pairs of nodes in different components that share as many prefix shingles as they need to.
+
+    The smaller set of a pair must overlap the other in more of its own
+    size, so only the early part of its prefix counts.
+    """
     columns = ["node", "size", "needed", "component"]
-    rest = write_scratch(spread.where("low < high").select("shingle", *columns), "apart")
+    rest = write_scratch(placed.select("shingle", "early", *columns), "apart")
     other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in columns])
-    met = rest.join(other, "shingle").where("node < other_node AND component != other_component")
+    smaller = "size < other_size OR (size = other_size AND node < other_node)"
+    met = rest.where("early").join(other, "shingle").where(f"component != other_component AND ({smaller})")
     pairs = met.where(_comparable("size", "other_size")).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.least("needed", "other_needed")).alias("needed")
     )
@@ -218,10 +247,16 @@ def _pairs_apart(postings: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def similar_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of similar nodes that connect all nodes which links connect."""
-    led = write_scratch(_similar(_leader_pairs(postings), sets), "links")
-    components = write_scratch(connected_components(led), "components")
-    return led.union(write_scratch(_similar(_pairs_apart(postings, components), sets), "links"))
+    """Pairs of similar nodes that connect all nodes which links connect.
+
+    Leaders and chance peers join most near copies with few comparisons;
+    what they leave apart is then compared in full.
+    """
+    links = write_scratch(_similar(_leader_pairs(postings), sets), "links")
+    for choose in (_peer_pairs, _pairs_apart):
+        placed = _placed(postings, write_scratch(connected_components(links), "components"))
+        links = links.union(write_scratch(_similar(choose(placed), sets), "links"))
+    return links
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
