@@ -32,7 +32,9 @@ from odoline.llm.elias_fano import BigramTrie, dequantise
 from odoline.llm.token_counts import frequent_words
 from odoline.llm.words import word_hashes
 
-BLOCK_BYTES = 16 << 20
+# Text in a block and behind a shard; a task holds arrays of about thirty times as much.
+BLOCK_BYTES = 5 << 20
+SHARD_BYTES = 8 << 20
 SLICES = 64
 FREQUENT_CONTEXTS = 64
 
@@ -194,7 +196,7 @@ def _score(rows: pa.Table, columns: list[str]) -> pa.Table:
     ).append_column("score", pa.array(total(np.log10(mixed))))
 
 
-def score_texts(docs: DataFrame, learned: str, column: str = "text", shard_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learned: str, column: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The columns of ``docs`` but the text, with n_tokens, n_known, train_tokens, base_score and score.
 
     Texts whose boolean column ``learned`` is true teach the model; all are
