@@ -1,9 +1,8 @@
 """Finding keys too large for one task and routing them to chunked sequences.
 
-A key is hot when it has more than ``max_rows_per_task`` rows.  At most
-``max_hot_keys`` keys (the largest) are treated as hot, so the list of hot
-keys, shipped to every task by broadcast, has a proven size bound; any
-others stay on the ordinary path.  Hot rows are split into range chunks of
+A key is hot when it has more than ``max_rows_per_task`` rows, so there are
+at most as many hot keys as the table has multiples of that; their list is
+shipped to every task.  Hot rows are split into range chunks of
 about ``rows_per_chunk`` rows (see ``ChunkedSteps``).
 """
 
@@ -21,37 +20,20 @@ from odoline.operators.sequences import WINDOWS, ChunkedSteps
 @dataclass(frozen=True)
 class HotKeyPolicy:
     max_rows_per_task: int = 2_000_000
-    max_hot_keys: int = 1_000
     rows_per_chunk: int = 1_000_000
 
 
 DEFAULT_POLICY = HotKeyPolicy()
 
 
-# Hot-key lists already found in this process, by input plan; at most this many are kept.
-_FOUND: dict = {}
-_FOUND_LIMIT = 64
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], policy: HotKeyPolicy = DEFAULT_POLICY) -> list[dict]:
-    """The largest keys above the task limit (at most ``max_hot_keys``), with row counts.
+    """The keys above the task limit, with row counts.
 
-    A grouped count over the key columns only, combined on the map side,
-    then a top-k: only the bounded list of hot keys reaches the driver.
-    The answer is remembered per input plan: it only picks the faster path,
-    and both paths give the same rows, so a stale answer costs time, never
-    correctness.
+    A grouped count over the key columns only, combined on the map side;
+    only the hot keys reach the driver.
     """
-    memo = (rows.semanticHash(), tuple(keys), policy)
-    if memo in _FOUND:
-        return _FOUND[memo]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > policy.max_rows_per_task)
-    found = [r.asDict() for r in hot.orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys).collect()]
-    if len(_FOUND) >= _FOUND_LIMIT:
-        _FOUND.pop(next(iter(_FOUND)))
-    _FOUND[memo] = found
-    return found
+    return [r.asDict() for r in counts.where(F.col("_rows") > policy.max_rows_per_task).collect()]
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], hot: list[dict]) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,7 @@
 """Linking plate hashes to vehicles.
 
 ``plate_hash_groups`` finds the connected components of the graph whose
-edges join a plate hash to a clear plate seen on the same row, by repeated
-minimum-label propagation: every round is two grouped aggregates and two
-joins, and rounds stop when no label changes (as many rounds as the longest
-chain of shared plates).  Lineage is cut every round through the
-checkpoint folder.
+edges join a plate hash to a clear plate seen on the same row.
 
 ``unreadable_plate_linking`` attributes rows recorded under the
 unreadable-plate hash to the readable vehicle with the same term signature.
@@ -18,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odoline.sources.tables import cut_lineage
+from odoline.operators.components import connected_components
+from odoline.sources.tables import write_scratch
 
 
 def plate_edges(snapshots: DataFrame) -> DataFrame:
@@ -31,24 +28,14 @@ def plate_edges(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, node: str = "vehicle_id", other: str = "plate") -> DataFrame:
-    """Smallest ``node`` of each connected component, for every ``node``."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select(node).distinct().withColumn("label", F.col(node)))
-    while True:
-        other_label = edges.join(labels, node).groupBy(other).agg(F.min("label").alias("label"))
-        fresh = edges.join(other_label, other).groupBy(node).agg(F.min("label").alias("label"))
-        fresh = cut_lineage(fresh)
-        changed = fresh.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = fresh
-        if changed == 0:
-            return labels
-
-
 def plate_hash_groups(snapshots: DataFrame) -> DataFrame:
     """Group id (smallest hash), number of hashes and of plates of each hash's group."""
-    edges = plate_edges(snapshots)
-    labels = connected_labels(edges)
+    edges = write_scratch(plate_edges(snapshots), "plates")
+    # Hashes sort before plates, so a group's smallest node is its smallest hash.
+    nodes = edges.select(F.concat(F.lit("h"), "vehicle_id").alias("a"), F.concat(F.lit("p"), "plate").alias("b"))
+    labels = connected_components(nodes).where(F.col("node").startswith("h")).select(
+        F.substring("node", 2, 1_000).alias("vehicle_id"), F.substring("component", 2, 1_000).alias("label")
+    )
     sizes = (
         edges.join(labels, "vehicle_id")
         .groupBy("label")

@@ -30,7 +30,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.operators.joins import BROADCAST_ROW_LIMIT, join_checked
 from odoline.sources.tables import cut_lineage
 
 
@@ -75,14 +74,12 @@ class ChunkedSteps:
 
     ``chunks`` is the number of range partitions the rows are spread over.
     The boundary table has at most (keys + chunks) rows and the per-day
-    running-total table one row per key and day; both are joined by
-    broadcast after a size check (``max_broadcast_rows``) and by a shuffle
-    join beyond it.
+    running-total table one row per key and day; Spark picks their joins
+    by their size.
     """
 
-    def __init__(self, chunks: int, max_broadcast_rows: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, chunks: int):
         self.chunks = max(1, int(chunks))
-        self.max_broadcast_rows = max_broadcast_rows
 
     def shifted(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Mapping[str, Shift], tie_number: str | None = None
@@ -118,7 +115,7 @@ class ChunkedSteps:
             F.lead("_head").over(across).alias("_next_head"),
         )
         cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_chunk") == F.col("_e_chunk")]
-        joined = join_checked(with_local, edges, _and(cond), "left", self.max_broadcast_rows)
+        joined = with_local.join(edges, _and(cond), "left")
         out = {}
         for name, (src, offset, default) in shifts.items():
             edge = F.col("_prev_tail")[src] if offset < 0 else F.col("_next_head")[src]
@@ -145,7 +142,7 @@ class ChunkedSteps:
             *[_AGGS[fn](f"_part_{name}").over(w).alias(f"_run_{name}") for name, (fn, _) in aggs.items()],
         )
         cond = _and([F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys + [range_col]])
-        joined = join_checked(df, totals, cond, "left", self.max_broadcast_rows)
+        joined = df.join(totals, cond, "left")
         return joined.withColumns({name: F.col(f"_run_{name}") for name in aggs}).drop(
             *[f"_t_{k}" for k in keys + [range_col]], *[f"_run_{name}" for name in aggs]
         )

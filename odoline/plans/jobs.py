@@ -211,7 +211,10 @@ def select_status_columns(spark: SparkSession, data_dir: str, as_of: dt.date = D
 
 
 def subscription_status(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return status.subscription_status(_raw(spark, data_dir), as_of)
+    """Compute the status table for ``as_of``, publish it under its dated name, and return it as published."""
+    rows = status.subscription_status(_raw(spark, data_dir), as_of)
+    name = io.dated_table_name("odoline", "subscription_status", as_of)
+    return spark.table(io.publish_table(rows, name))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

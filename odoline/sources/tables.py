@@ -122,20 +122,23 @@ def publish_table(df: DataFrame, name: str, root: str | None = None, fmt: str =
 
     The rows go to a fresh folder first; the catalog entry is switched only
     once they are complete, so readers see the old or the new table, never a
-    part.  A managed table of that name, which this job did not create, is
-    left alone and reported as an error.
+    part.  A managed table of that name keeps its files: it is renamed, with
+    the version that replaces it in its new name.
     """
     spark = df.sparkSession
     db, table = name.split(".", 1)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = f"{root}/{db}.db/{table}/version={new_version()}"
+    version = new_version()
+    # Not in the folder of a managed table of that name: renaming the table moves it.
+    path = f"{root}/{db}.db/published/{table}/version={version}"
     df.write.mode("errorifexists").format(fmt).save(path)
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Type").first()
         if kind is not None and kind["data_type"].strip().upper() == "MANAGED":
-            raise ValueError(f"{name} is a managed table not published by this job")
-        spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{version.replace('-', '_')}")
+        else:
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     return name
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoline.operators.joins import join_checked
 from odoline.sources.bucketed import bucket_of
 
 
@@ -67,7 +66,7 @@ class Landing:
             rows = rows.where(F.col("_bucket").isin(list(buckets)))
         marks = self.committed(spark).select(F.col("batch_id").alias("_b"), F.col("attempt").alias("_a"))
         cond = (F.col("_batch_id") == F.col("_b")) & (F.col("_attempt") == F.col("_a"))
-        kept = join_checked(rows, marks, cond, "left_semi")
+        kept = rows.join(marks, cond, "left_semi")
         return kept.drop("_batch_id", "_attempt", "_bucket")
 
     def buckets_of(self, keys_df: DataFrame) -> list[int]:

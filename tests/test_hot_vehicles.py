@@ -16,7 +16,7 @@ from tests.helpers import as_multiset, spark_rows
 AS_OF = dt.date(2024, 1, 1)
 AUDIT_COLUMNS = ["vehicle_id", "provider", "snapshot_date", "ingest_run", "ingest_file", "revoked_text", "reported_on", "reason"]
 # Every vehicle with more than 60 rows counts as hot, in chunks of 400 rows.
-FORCED = status.HotKeyPolicy(max_rows_per_task=60, max_hot_keys=10_000, rows_per_chunk=400)
+FORCED = status.HotKeyPolicy(max_rows_per_task=60, rows_per_chunk=400)
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +32,9 @@ def test_policy_finds_hot_vehicles(raw):
     assert len(parts) == 2 and parts[1][1].chunks > 10
 
 
-def test_hot_key_list_is_bounded(raw):
-    capped = status.HotKeyPolicy(max_rows_per_task=60, max_hot_keys=3, rows_per_chunk=150)
-    assert len(status.find_hot_vehicles(raw, capped)) == 3
+def test_every_hot_key_is_found(raw):
+    counts = raw.groupBy(*VEHICLE).count().where("count > 60").count()
+    assert len(status.find_hot_vehicles(raw, FORCED)) == counts
 
 
 def test_usage_rows_match(raw):
