@@ -107,7 +107,9 @@ def fit_discriminant(
             squares[at, i, j] = squares[at, j, i] = value
     everything = max(1.0, counts.sum())
     overall = totals.sum(axis=0) / everything
-    pooled = squares.sum(axis=0) / everything - np.outer(overall, overall) if counts.sum() else np.eye(k)
+    # The spread within classes, whatever lies between them.
+    between = sum(np.outer(t, t) / max(1.0, n) for n, t in zip(counts, totals, strict=True))
+    pooled = (squares.sum(axis=0) - between) / everything if counts.sum() else np.eye(k)
     means, inverses, determinants = [], [], []
     for n, total, square in zip(counts, totals, squares, strict=True):
         mean = total / n if n else overall
