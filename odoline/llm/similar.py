@@ -13,6 +13,7 @@ documents that are still apart; those are compared one by one, all of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,16 +102,23 @@ def describe_documents(docs: DataFrame, key: str, column: str = "text") -> DataF
     return rows.mapInArrow(describe, f"doc {kind}, node bigint, n_shingles bigint, counts binary")
 
 
+def _classes(counts: np.ndarray) -> bytes:
+    return np.log2(np.maximum(counts / (4 * max(1.0, counts.mean(dtype=np.float64))), 1)).astype(np.uint8).tobytes()
+
+
 def frequency_classes(described: DataFrame) -> np.ndarray:
     """For each counter 0, or by how many powers of two it exceeds four times the mean.
 
-    Tasks add the counters up in a tree; the driver gets one array of fixed size.
+    Tasks add the counters up in two levels; the driver gets one byte for each
+    from the last of them.
     """
-    parts = described.where("counts IS NOT NULL").select("counts").rdd.map(lambda r: np.frombuffer(r[0], np.uint32).astype(np.uint64))
-    if parts.isEmpty():
-        return np.zeros(COUNTERS, np.uint8)
-    counts = parts.treeReduce(np.add).astype(np.float64)
-    return np.log2(np.maximum(counts / (4 * max(1.0, counts.mean())), 1)).astype(np.uint8)
+    parts = described.where("counts IS NOT NULL").select("counts").rdd
+    adders = math.isqrt(parts.getNumPartitions()) + 1
+    add = lambda i, rows: [(i % adders, sum(np.frombuffer(r[0], np.uint32).astype(np.float32) for r in rows))]
+    filled = parts.mapPartitionsWithIndex(add).filter(lambda part: isinstance(part[1], np.ndarray))
+    summed = filled.reduceByKey(np.add, adders).map(lambda part: (0, part[1])).reduceByKey(np.add, 1)
+    found = summed.map(lambda part: _classes(part[1])).collect()
+    return np.frombuffer(found[0] if found else bytes(COUNTERS), np.uint8)
 
 
 def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int, int]:
