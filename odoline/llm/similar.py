@@ -144,10 +144,12 @@ def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int,
 
 
 def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text") -> DataFrame:
-    """Prefix shingles that different sets have, for sets that share enough: node, shingle, size, needed, weight.
+    """Prefix shingles that different sets have, for sets that share enough: node, shingle, size, needed, most, weight.
 
-    A set weighs more the more others have its shingles; the text that near
-    copies were made from outweighs them.
+    ``most`` is what any other set can have in common with this one at best:
+    all but the prefix shingles that no other has.  A set weighs more the more
+    others have its shingles; the text that near copies were made from
+    outweighs them.
     """
     sent = docs.sparkSession.sparkContext.broadcast(classes)
 
@@ -173,8 +175,10 @@ def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text")
     spread = {"low": F.min("node"), "high": F.max("node"), "holders": F.count(F.lit(1))}
     apart = rows.withColumns({n: f.over(same) for n, f in spread.items()}).where("low < high")
     met = write_scratch(apart.select(*new, "holders").distinct(), "met")
-    nodes = met.groupBy("node", "least").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
-    return met.join(nodes.where("n >= least").select("node", "weight"), "node").drop("holders", "least")
+    nodes = met.groupBy("node", "least", "size", "needed").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
+    sought = F.least("size", F.col("size") - F.ceil(F.col("size") * LEAST_PERCENT / 100) + F.col("needed"))
+    most = (F.col("size") - sought + F.col("n")).cast("int")
+    return met.join(nodes.where("n >= least").select("node", "weight", most.alias("most")), "node").drop("holders", "least")
 
 
 def _sets_of(docs: DataFrame, key: str, described: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -202,16 +206,17 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= LEAST_PERCENT * union).select("a", "b")
 
 
-def _comparable(size: str, other: str) -> Column:
-    """Whether sets of these sizes can overlap enough."""
-    return 100 * F.least(size, other) >= LEAST_PERCENT * F.greatest(size, other)
+def _comparable(other: str) -> Column:
+    """Whether a set and the one whose columns begin with ``other`` can overlap enough."""
+    overlap = F.least("most", f"{other}most")
+    return (100 + LEAST_PERCENT) * overlap >= LEAST_PERCENT * (F.col("size") + F.col(f"{other}size"))
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
     """Each node with the one it shares most shingles with, among the weightiest holders of its shingles."""
     same = Window.partitionBy("shingle")
-    led = postings.withColumn("leader", F.max(F.struct("weight", "node", "size")).over(same))
-    led = led.where(F.col("node") != F.col("leader.node")).where(_comparable("size", "leader.size"))
+    led = postings.withColumn("leader", F.max(F.struct("weight", "node", "size", "most")).over(same))
+    led = led.where(F.col("node") != F.col("leader.node")).where(_comparable("leader."))
     shared = led.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
     return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
 
@@ -230,9 +235,9 @@ def _peer_pairs(placed: DataFrame, attempts: int = 8) -> DataFrame:
     Every shingle names one holder by chance, and a node meets at most ``attempts`` of those.
     """
     crowded = placed.where(F.col("holders") > 4 * attempts)
-    chance = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "size", "component")
+    chance = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "size", "most", "component")
     drawn = crowded.withColumn("peer", F.max(chance).over(Window.partitionBy("shingle")))
-    drawn = drawn.where("component != peer.component").where(_comparable("size", "peer.size"))
+    drawn = drawn.where("component != peer.component").where(_comparable("peer."))
     met = drawn.groupBy("node", F.pmod("shingle", F.lit(attempts)).alias("attempt")).agg(F.max("peer").alias("peer"))
     return met.select(F.col("node").alias("a"), F.col("peer.node").alias("b")).distinct()
 
@@ -243,12 +248,12 @@ def _pairs_apart(placed: DataFrame) -> DataFrame:
     The smaller set of a pair must overlap the other in more of its own
     size, so only the early part of its prefix counts.
     """
-    columns = ["node", "size", "needed", "component"]
+    columns = ["node", "size", "most", "needed", "component"]
     rest = write_scratch(placed.select("shingle", "early", *columns), "apart")
     other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in columns])
     smaller = "size < other_size OR (size = other_size AND node < other_node)"
     met = rest.where("early").join(other, "shingle").where(f"component != other_component AND ({smaller})")
-    pairs = met.where(_comparable("size", "other_size")).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+    pairs = met.where(_comparable("other_")).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.least("needed", "other_needed")).alias("needed")
     )
     return pairs.where("n >= needed").select("a", "b")
