@@ -36,6 +36,9 @@ COUNTERS = 1 << 20
 # What part of a set's size its prefix usually shares with a similar one.
 SHARED_PART = 10
 
+# Comparing two whole sets costs about as much as joining this many prefix shingles.
+COMPARISON_COST = 20
+
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes; empty for a text without words.
@@ -126,11 +129,12 @@ def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int,
 
     Sets that share ``shared`` shingles with a prefix are at most as many as
     its shingles' holders together, divided by ``shared``.  The choice that
-    promises the fewest candidates is taken, with frequencies counted above
-    the usual: a tenth of the set if its rare shingles last for that, else one
-    shingle (the shortest prefix) or more than a tenth.  Only sets that
-    consist mostly of frequent shingles choose a single one, and what is
-    similar to those has many frequent shingles as well.
+    promises the least work is taken, for joining the holders and comparing
+    the candidates, with frequencies counted above the usual: a tenth of the
+    set if its rare shingles last for that, else one shingle (the shortest
+    prefix) or more than a tenth.  Only sets that consist mostly of frequent
+    shingles choose a single one, and what is similar to those has many
+    frequent shingles as well.
     """
     n = len(shingles)
     frequency = classes[_counter(shingles)]
@@ -138,47 +142,45 @@ def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int,
     holders = np.cumsum(np.exp2(frequency[ordered]) - 1)
     overlap = -(-n * LEAST_PERCENT // 100)
     choices = (1 + n // SHARED_PART, 1, 1 + n // 5, 1 + n // 3)
-    shared = min(choices, key=lambda s: holders[n - overlap + s - 1] / s)
+    shared = min(choices, key=lambda s: holders[n - overlap + s - 1] * (1 + COMPARISON_COST / s))
     frequent = np.count_nonzero(frequency) >= 0.4 * n - 3
     return shingles[ordered[: n - overlap + shared]], shared, 1 if frequent else 1 + overlap // SHARED_PART
 
 
 def shared_postings(docs: DataFrame, classes: np.ndarray, column: str = "text") -> DataFrame:
-    """Prefix shingles that different sets have, for sets that share enough: node, shingle, size, needed, most, weight.
+    """Prefix shingles that different sets have, for sets that share enough: node, shingle, size, needed, place, weight.
 
-    ``most`` is what any other set can have in common with this one at best:
-    all but the prefix shingles that no other has.  A set weighs more the more
-    others have its shingles; the text that near copies were made from
-    outweighs them.
+    ``place`` numbers a set's prefix in the order that all sets share.
+    A set weighs more the more others have its shingles; the text that near
+    copies were made from outweighs them.
     """
     sent = docs.sparkSession.sparkContext.broadcast(classes)
 
     def post(texts: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
-        parts, early = [(np.empty(0, np.uint64), 0, 0, 0, 0)], [np.empty(0, bool)]
+        parts, places, early = [(np.empty(0, np.uint64), 0, 0, 0, 0)], [np.empty(0, np.int32)], [np.empty(0, bool)]
         for shingles in shingle_sets(texts):
             if len(shingles):
                 first, shared, least = prefix(shingles, sent.value)
                 # Two sets of one size overlap in this much of it if they are similar.
                 overlap = -(-2 * LEAST_PERCENT * len(shingles) // (100 + LEAST_PERCENT))
-                early.append(np.arange(len(first)) < len(shingles) - overlap + shared)
+                places.append(np.arange(len(first), dtype=np.int32))
+                early.append(places[-1] < len(shingles) - overlap + shared)
                 parts.append((first, _node(shingles), len(shingles), shared, least))
         found, *rest = zip(*parts, strict=True)
         lengths = [len(f) for f in found]
         columns = [np.concatenate(found).view(np.int64), *(np.repeat(np.array(r, np.int64), lengths) for r in rest)]
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
         typed = [pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)]
-        return pa.array([], pa.int32()), [*typed, pa.array(np.concatenate(early))]
+        return pa.array([], pa.int32()), [*typed, pa.array(np.concatenate(places)), pa.array(np.concatenate(early))]
 
-    new = {"shingle": "bigint", "node": "bigint", "size": "int", "needed": "int", "least": "int", "early": "boolean"}
+    new = {"shingle": "bigint", "node": "bigint", "size": "int", "needed": "int", "least": "int", "place": "int", "early": "boolean"}
     rows = map_texts(docs.select(column), post, new, column)
     same = Window.partitionBy("shingle")
     spread = {"low": F.min("node"), "high": F.max("node"), "holders": F.count(F.lit(1))}
     apart = rows.withColumns({n: f.over(same) for n, f in spread.items()}).where("low < high")
     met = write_scratch(apart.select(*new, "holders").distinct(), "met")
-    nodes = met.groupBy("node", "least", "size", "needed").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
-    sought = F.least("size", F.col("size") - F.ceil(F.col("size") * LEAST_PERCENT / 100) + F.col("needed"))
-    most = (F.col("size") - sought + F.col("n")).cast("int")
-    return met.join(nodes.where("n >= least").select("node", "weight", most.alias("most")), "node").drop("holders", "least")
+    nodes = met.groupBy("node", "least").agg(F.count(F.lit(1)).alias("n"), F.sum("holders").alias("weight"))
+    return met.join(nodes.where("n >= least").select("node", "weight"), "node").drop("holders", "least")
 
 
 def _sets_of(docs: DataFrame, key: str, described: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -206,17 +208,17 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= LEAST_PERCENT * union).select("a", "b")
 
 
-def _comparable(other: str) -> Column:
-    """Whether a set and the one whose columns begin with ``other`` can overlap enough."""
-    overlap = F.least("most", f"{other}most")
-    return (100 + LEAST_PERCENT) * overlap >= LEAST_PERCENT * (F.col("size") + F.col(f"{other}size"))
+def _comparable(size: str, other: str, overlap: Column | None = None) -> Column:
+    """Whether sets of these sizes can overlap enough, with ``overlap`` shingles in common at best."""
+    overlap = F.least(size, other) if overlap is None else overlap
+    return (100 + LEAST_PERCENT) * overlap >= LEAST_PERCENT * (F.col(size) + F.col(other))
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
     """Each node with the one it shares most shingles with, among the weightiest holders of its shingles."""
     same = Window.partitionBy("shingle")
-    led = postings.withColumn("leader", F.max(F.struct("weight", "node", "size", "most")).over(same))
-    led = led.where(F.col("node") != F.col("leader.node")).where(_comparable("leader."))
+    led = postings.withColumn("leader", F.max(F.struct("weight", "node", "size")).over(same))
+    led = led.where(F.col("node") != F.col("leader.node")).where(_comparable("size", "leader.size"))
     shared = led.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
     return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
 
@@ -235,9 +237,9 @@ def _peer_pairs(placed: DataFrame, attempts: int = 8) -> DataFrame:
     Every shingle names one holder by chance, and a node meets at most ``attempts`` of those.
     """
     crowded = placed.where(F.col("holders") > 4 * attempts)
-    chance = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "size", "most", "component")
+    chance = F.struct(F.xxhash64("shingle", "node").alias("draw"), "node", "size", "component")
     drawn = crowded.withColumn("peer", F.max(chance).over(Window.partitionBy("shingle")))
-    drawn = drawn.where("component != peer.component").where(_comparable("peer."))
+    drawn = drawn.where("component != peer.component").where(_comparable("size", "peer.size"))
     met = drawn.groupBy("node", F.pmod("shingle", F.lit(attempts)).alias("attempt")).agg(F.max("peer").alias("peer"))
     return met.select(F.col("node").alias("a"), F.col("peer.node").alias("b")).distinct()
 
@@ -246,14 +248,20 @@ def _pairs_apart(placed: DataFrame) -> DataFrame:
     """All pairs of nodes in different components that share as many prefix shingles as they need to.
 
     The smaller set of a pair must overlap the other in more of its own
-    size, so only the early part of its prefix counts.
+    size, so only the early part of its prefix counts.  Where two sets
+    share a shingle, all they have in common before it are prefix shingles of
+    both, and after it neither has more than its rest; that tells most pairs
+    that are not similar.
     """
-    columns = ["node", "size", "most", "needed", "component"]
-    rest = write_scratch(placed.select("shingle", "early", *columns), "apart")
+    columns = ["node", "size", "needed", "component", "before", "after"]
+    before = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
+    ranked = placed.withColumns({"before": before, "after": F.col("size") - F.col("place") - 1})
+    rest = write_scratch(ranked.select("shingle", "early", *columns), "apart")
     other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in columns])
     smaller = "size < other_size OR (size = other_size AND node < other_node)"
     met = rest.where("early").join(other, "shingle").where(f"component != other_component AND ({smaller})")
-    pairs = met.where(_comparable("other_")).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+    overlap = F.least("before", "other_before") + 1 + F.least("after", "other_after")
+    pairs = met.where(_comparable("size", "other_size", overlap)).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.least("needed", "other_needed")).alias("needed")
     )
     return pairs.where("n >= needed").select("a", "b")
