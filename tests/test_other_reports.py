@@ -7,8 +7,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from odoline.model import STATUS_COLUMNS
-from odoline.operators import changes, cleaning, quality
+from odoline.model import DEFAULT_AS_OF, STATUS_COLUMNS
+from odoline.operators import changes, cleaning, linking, quality
 from odoline.plans import history, jobs, scoring_jobs, status, usage_reports
 from odoline.sources import publish_dated_table, read_snapshots, read_stage, write_stage
 from tests.helpers import as_multiset, spark_rows
@@ -148,9 +148,20 @@ def test_scores_are_probabilities(spark, medium_dir):
         assert n > 0 and 0.0 <= lo <= hi <= 1.0
 
 
+def test_kept_revocations_look_less_like_glitches(spark, medium_dir):
+    scored = scoring_jobs.false_revocation_scoring(spark, medium_dir)
+    kept = F.avg(F.when(F.col("reason") == "kept", F.col("glitch_probability")))
+    moving = F.avg(F.when(~F.col("reason").isin("kept", "debounce"), F.col("glitch_probability")))
+    real, glitch = scored.agg(kept, moving).first()
+    assert real < glitch - 0.2
+
+
 def test_forecast_and_anomalies_cover_their_rows(spark, medium_dir):
     forecast = scoring_jobs.daily_distance_forecast(spark, medium_dir)
     assert forecast.where(F.col("days_left") <= 0).count() == 0
+    assert forecast.where(F.col("expires_on") <= F.lit(DEFAULT_AS_OF)).count() == 0 < forecast.count()
+    mixed = linking.unreadable_hash(read_snapshots(spark, medium_dir))
+    assert forecast.where(F.col("vehicle_id") == mixed).count() == 0
     assert forecast.where(F.col("projected_km") < F.col("km_so_far") - 1e-6).count() == 0
     anomalies = scoring_jobs.counter_anomaly_scoring(spark, medium_dir)
     assert anomalies.count() == status.usage_rows(read_snapshots(spark, medium_dir)).count()
