@@ -2,9 +2,10 @@
 
 Five counts are taken from every text.  Their distribution within each
 language and source is kept as quantile sketches that Spark merges across
-tasks, and the middle half of the documents sets the limits: a text that
-lies far outside it for its own language and source is dropped.  Few fixed
-cutoffs remain (see ``BASE``), for texts that no source should hold.
+tasks, and set the limits: a text in the tail of its own language and
+source, and far outside their middle half, is dropped.  Fixed cutoffs remain
+for texts that no source should hold (see ``BASE``), and a fixed slack for
+languages and sources with too few texts to have a tail (see ``FEW``).
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ WINDOW = 8
 #: A text fails outright below this many words, or above this percentage of words in repeated windows.
 BASE = {"least_words": 20, "most_repeated": 30}
 
+#: Share of a group's texts in a tail, and the number of texts below which a tail is empty.
+TAIL = 0.05
+FEW = 20
+
 
 @dataclass(frozen=True)
 class Limit:
-    """A share of a text, and the least distance from the middle half at which it counts as odd."""
+    """A share of a text, and for small groups the least distance from the middle half at which it counts as odd."""
 
     name: str
     value: str
@@ -107,24 +112,34 @@ def measure_texts(docs: DataFrame, column: str = "text") -> DataFrame:
     return parts.select(*quoted, *[c.cast("bigint").alias(n) for n, c in counts.items()])
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < BASE["least_words"]) | (
+        100 * F.col("n_repeat_words") > BASE["most_repeated"] * F.col("n_words")
+    )
+
+
 def group_limits(measured: DataFrame, groups: list[str], accuracy: int = 800) -> DataFrame:
     """Lowest and highest accepted value of every limit, one row per group.
 
-    Limits lie three times the spread of the middle half beyond it, and at
-    least the limit's slack, so an even source loses nothing.  ``accuracy``
-    is the size parameter of the quantile sketches.
+    A limit lies where the group's tail begins, or three times the spread of
+    the middle half beyond it if that is further out: an even source loses
+    nothing, and no limit more than ``TAIL`` of the texts on a side.  Texts
+    that fail outright don't count; a group of nothing else has NULL limits.
+    ``accuracy`` is the size parameter of the quantile sketches.
     """
+    judged = lambda m: F.when(~_base_failed(), F.expr(m.value).cast("double"))
     sketches = measured.groupBy(*groups).agg(
-        *[F.kll_sketch_agg_double(F.expr(m.value).cast("double"), accuracy).alias(m.name) for m in LIMITS]
+        F.count_if(~_base_failed()).alias("n_judged"),
+        *[F.kll_sketch_agg_double(judged(m), accuracy).alias(m.name) for m in LIMITS],
     )
-    quartile = lambda m, q: F.kll_sketch_get_quantile_double(m.name, F.lit(q))
+    quantile = lambda m, q: F.when(F.col("n_judged") > 0, F.kll_sketch_get_quantile_double(m.name, F.lit(q)))
     bounds = []
     for m in LIMITS:
-        low, high = quartile(m, 0.25), quartile(m, 0.75)
-        reach = F.greatest((high - low) * 3, F.lit(m.slack))
+        low, high = quantile(m, 0.25), quantile(m, 0.75)
+        reach = F.greatest((high - low) * 3, F.when(F.col("n_judged") < FEW, m.slack).otherwise(0.0))
         bounds += [
-            (low - reach if m.both_sides else F.lit(float("-inf"))).alias(f"{m.name}_low"),
-            (high + reach).alias(f"{m.name}_high"),
+            (F.least(low - reach, quantile(m, TAIL)) if m.both_sides else F.lit(float("-inf"))).alias(f"{m.name}_low"),
+            F.greatest(high + reach, quantile(m, 1 - TAIL)).alias(f"{m.name}_high"),
         ]
     return sketches.select(*groups, *bounds)
 
@@ -142,9 +157,7 @@ def apply_rules(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"), c
     for g in groups:
         match = F.col(g).eqNullSafe(F.col(f"limits_{g}"))
         same = match if same is None else same & match
-    failed = (F.col("n_words") < BASE["least_words"]) | (
-        100 * F.col("n_repeat_words") > BASE["most_repeated"] * F.col("n_words")
-    )
+    failed = _base_failed()
     within = F.lit(True)
     for m in LIMITS:
         within &= F.expr(m.value).between(F.col(f"{m.name}_low"), F.col(f"{m.name}_high"))
