@@ -11,6 +11,7 @@ turns unchanged.
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 
 TURNS = "array<struct<role: string, text: string>>"
 
+#: By default the JSON reader takes no text above 20 million characters, and some that isn't JSON.
+READ = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Objects are read as maps, which tell a field that is null from a missing one.
+OBJECT, TEXTS, MESSAGES = "map<string, string>", "array<string>", "array<map<string, string>>"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,22 +61,57 @@ def fingerprint(paths: tuple[str, ...]) -> str:
     return hashlib.sha256(",".join(sorted(paths)).encode()).hexdigest()
 
 
-def _fingerprint_of(record: Column, layouts: tuple[Layout, ...]) -> Column:
-    """The fingerprint of a record: fields that no layout names don't count."""
-    named = sorted({p for layout in layouts for p in layout.paths})
-    present = [F.when(F.try_variant_get(record, p, "variant").isNotNull(), F.lit(p)) for p in named]
-    return F.sha2(F.concat_ws(",", *present), 256)
+def _steps(path: str) -> tuple[str | int, ...]:
+    """Field names and list places of a path such as ``$.chats[0].prompt``."""
+    found = re.findall(r"""\.([^.\[]+)|\[(\d+)\]|\[['"](.*?)['"]\]""", path)
+    return tuple(int(place) if place else name or quoted for name, place, quoted in found)
+
 
+def _holder(path: str) -> tuple[tuple[str | int, ...], str]:
+    """Steps and type of the object or list that holds the field at ``path``."""
+    *steps, last = _steps(path)
+    return tuple(steps), TEXTS if isinstance(last, int) else OBJECT
 
-def _turns_of(record: Column, layout: Layout) -> Column:
+
+def _read(record: Column, steps: tuple[str | int, ...], kind: str) -> Column:
+    """What lies at ``steps`` of a JSON text; NULL where it is missing or not of type ``kind``.
+
+    Messages are read one by one, so one that is no object leaves the others.
+    """
+    if kind == MESSAGES:
+        return F.transform(_read(record, steps, TEXTS), lambda m: F.from_json(m, OBJECT, READ))
+    for step in reversed(steps):
+        kind = f"array<{kind}>" if isinstance(step, int) else f"struct<`{step.replace('`', '``')}`: {kind}>"
+    found = F.from_json(record, kind, READ)
+    for step in steps:
+        found = F.get(found, F.lit(step)) if isinstance(step, int) else found.getField(step)
+    return found
+
+
+def _fingerprint_of(parts: dict, layouts: tuple[Layout, ...]) -> Column:
+    """The fingerprint of a record: fields that no layout names don't count."""
+    present = {}
+    for layout in layouts:
+        for path in layout.paths:
+            last = _steps(path)[-1]
+            if layout.messages:
+                present[path] = F.map_contains_key(F.get(parts[_steps(layout.messages[0]), MESSAGES], F.lit(0)), last)
+            elif isinstance(last, int):
+                present[path] = F.size(parts[_holder(path)]) > last
+            else:
+                present[path] = F.map_contains_key(parts[_holder(path)], last)
+    return F.sha2(F.concat_ws(",", *[F.when(present[p], F.lit(p)) for p in sorted(present)]), 256)
+
+
+def _turns_of(parts: dict, layout: Layout) -> Column:
     if layout.messages:
         at, role, text = layout.messages
-        listed = F.try_variant_get(record, at, f"array<struct<{role}: string, {text}: string>>")
         renamed = lambda r: F.coalesce(*[F.when(r == old, new) for old, new in layout.roles], r, F.lit(""))
-        return F.transform(listed, lambda m: F.struct(
+        return F.transform(parts[_steps(at), MESSAGES], lambda m: F.struct(
             renamed(m[role]).alias("role"), F.coalesce(m[text], F.lit("")).alias("text")
         ))
-    text = lambda paths: F.concat_ws("\n\n", *[F.coalesce(F.try_variant_get(record, p, "string"), F.lit("")) for p in paths])
+    field = lambda p: F.coalesce(F.try_element_at(parts[_holder(p)], F.lit(_steps(p)[-1] + 1 if _holder(p)[1] == TEXTS else _steps(p)[-1])), F.lit(""))
+    text = lambda paths: F.concat_ws("\n\n", *[field(p) for p in paths])
     return F.array(*[F.struct(F.lit(role).alias("role"), text(paths).alias("text")) for role, paths in layout.turns])
 
 
@@ -81,13 +122,17 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: tuple[L
     JSON or of no known layout keeps its row, with a NULL layout and no turns.
     """
     kept = [F.col(f"`{c}`") for c in records.columns if c.lower() not in (column.lower(), "layout", "turns")]
-    parsed = records.select(*kept, F.try_parse_json(column).alias("parsed_record"))
-    marked = parsed.withColumn("record_fingerprint", _fingerprint_of(F.col("parsed_record"), layouts))
+    read = dict.fromkeys(
+        (_steps(layout.messages[0]), MESSAGES) if layout.messages else _holder(p) for layout in layouts for p in layout.paths
+    )
+    parts = {part: F.col(f"record_part_{i}") for i, part in enumerate(read)}
+    parsed = records.select(*kept, *[_read(F.col(f"`{column}`"), *part).alias(f"record_part_{i}") for i, part in enumerate(read)])
+    marked = parsed.withColumn("record_fingerprint", _fingerprint_of(parts, layouts))
     name, turns = F.lit(None).cast("string"), F.expr(f"CAST(array() AS {TURNS})")
     for layout in layouts:
         matches = F.col("record_fingerprint") == fingerprint(layout.paths)
         name = F.when(matches, F.lit(layout.name)).otherwise(name)
-        turns = F.when(matches, _turns_of(F.col("parsed_record"), layout)).otherwise(turns)
+        turns = F.when(matches, _turns_of(parts, layout)).otherwise(turns)
     return marked.select(*kept, name.alias("layout"), turns.cast(TURNS).alias("turns"))
 
 
