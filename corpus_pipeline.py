@@ -16,11 +16,20 @@ from odoline.llm.tokenizers_io import tokenizer_file
 from odoline.sources.tables import new_version, read_table, work_root, write_scratch
 
 
+# Ids from here on are for documents that come without one.
+FIRST_NEW_ID = 1 << 62
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: NULL texts and those without letters."""
+    """Drop documents in which no language can be told: NULL texts and those without letters.
+
+    The others leave with an id each, by which later stages find them: where
+    it is NULL they get a new one, which holds once the result is written.
+    """
     prototypes = language.language_prototypes(docs.select("lang", "text"))
     told = language.predict_language(docs, prototypes, keep_text=True)
-    return told.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    doc_id = F.coalesce("doc_id", F.lit(FIRST_NEW_ID) + F.monotonically_increasing_id())
+    return told.where(F.col("lang_pred") != language.UNKNOWN).withColumn("doc_id", doc_id).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
