@@ -6,11 +6,16 @@ words are worked out once and broadcast as a compact hash table; any other
 word is encoded where it occurs and kept in a cache of the Python worker.
 No word is ever shuffled: the frequent words come from a frequent-items
 sketch over all texts, combined on the map side.
+
+Words are looked up in lower case, which keeps the tables small.  Special
+strings only count as written, so a word that holds one in any case is
+looked up as it stands.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 from itertools import chain
 
 import pyarrow as pa
@@ -41,9 +46,17 @@ def frequent_words(docs: DataFrame, n_words: int, column: str = "text") -> list[
 
 
 def word_lengths(words: list[str], tokenizer: str) -> dict[bytes, int]:
-    """Tokens in each word, keyed by the word's bytes with ASCII letters lower-cased."""
+    """Tokens in each word, keyed by the word's bytes."""
     encodings = word_tokenizer(tokenizer).encode_batch_fast(words, add_special_tokens=False)
-    return {w.encode().lower(): len(e) for w, e in zip(words, encodings, strict=True)}
+    return {w.encode(): len(e) for w, e in zip(words, encodings, strict=True)}
+
+
+def _words_of(text: bytes, special: list[bytes]) -> list[bytes]:
+    """The words of a text in lower case, but as written where they hold a special string in any case."""
+    lowered = text.lower()
+    if not any(s in lowered for s in special):
+        return lowered.split()
+    return [w if any(s in w.lower() for s in special) else w.lower() for w in text.split()]
 
 
 def token_counts(
@@ -67,6 +80,8 @@ def token_counts(
         word_lengths(frequent_words(docs, shared_words, column), tokenizer)
     )
 
+    special = [t["content"].encode().lower() for t in json.loads(tokenizer)["added_tokens"]]
+
     def count(texts: pa.Array) -> tuple[None, list[pa.Array]]:
         known = _known_lengths(tokenizer)
         if len(known) > cached_words:
@@ -74,7 +89,7 @@ def token_counts(
         if not known:
             known.update(shared.value)
         encoded = texts.cast(pa.binary()).to_pylist()
-        words = [t.lower().split() for t in encoded]
+        words = [_words_of(t, special) for t in encoded]
         missing = [w.decode() for w in set(chain.from_iterable(words)).difference(known)]
         known.update(word_lengths(missing, tokenizer))
         totals = [sum(map(known.__getitem__, w)) for w in words]
