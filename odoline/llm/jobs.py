@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoline.llm import contamination, language, language_model, packing, quality, rules, secrets, similar, token_counts
+from odoline.llm import contamination, language, language_model, packing, quality, rules, secrets, similar, token_counts, toxicity
 from odoline.llm.tokenizers_io import tokenizer_file
 from odoline.sources.tables import new_version, read_table, work_root, write_scratch
 
@@ -97,3 +97,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document goes in training sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, "doc_id", tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labelled ones."""
+    held_out = _bucket("doc_id", 3) == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic IN (0, 1)")
+    lexicon = toxicity.fit_lexicon(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), lexicon)
