@@ -8,6 +8,7 @@ from odoline.functions.columns import (
     decimal_text_is_valid,
     order_names,
     parse_decimal_text,
+    read_counter,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "decimal_text_is_valid",
     "order_names",
     "parse_decimal_text",
+    "read_counter",
 ]

@@ -52,6 +52,14 @@ def parse_decimal_text(text: str | Column, scale: int = 2) -> Column:
 
 
 
+def read_counter(text: str | Column, scale: int = 2) -> Column:
+    """Counter text as a rounded double; its last ',' or '.' is the decimal mark, earlier ones are dropped.
+
+    So ``1.234,56`` is 1234.56.  NULL and text that still is no plain number give NULL.
+    """
+    marked = F.translate(F.regexp_replace(_col(text), r"[,.](?=[^,.]*[,.])", ""), ",", ".")
+    return F.round(F.when(marked.rlike(DECIMAL_TEXT_PATTERN), F.trim(marked).try_cast("double")), scale)
+
 
 def days_between(end: str | Column, start: str | Column) -> Column:
     """Whole days from ``start`` to ``end``; NULL when either is NULL."""
@@ -59,7 +67,6 @@ def days_between(end: str | Column, start: str | Column) -> Column:
 
 
 
-
 def order_names(leading, available, tail=()) -> list[str]:
     """Sort columns: ``leading``, then those ``tail`` columns that are present."""
     return list(leading) + [c for c in tail if c in available and c not in leading]

@@ -28,6 +28,15 @@ TERM = SUBSCRIPTION + ("activated_on", "expires_on")
 # Columns that break ties between snapshots of one vehicle taken on one day.
 TIE = ("snapshot_date", "ingest_run", "ingest_file")
 
+# What distances are worked out from.  Jobs that need no more than this, and
+# perhaps a few columns, keep only these, so that scan, shuffle and sort are narrow.
+READING_COLUMNS = (*VEHICLE, *TIE, "km_tot")
+
+# What the repair of revocations and the counts of terms are worked out from.
+HISTORY_COLUMNS = (
+    *READING_COLUMNS, "provider", "enrolled_on", "activated_on", "expires_on", "revoked_on", "reactivated_on",
+)
+
 # Last tie-breakers of ordered windows, used where present: rows equal in
 # all of them are exact copies, so ``lag``/``lead`` results are repeatable.
 ROW_TIE = (

@@ -125,3 +125,24 @@ def repair_history(
         .transform(earliest_enrollment, keys, steps)
         .transform(clear_revocation_at_renewal, keys, steps)
     )
+
+
+def revocation_outcomes(history: DataFrame, reported: str = "reported_revocation", keys: Sequence[str] = SUBSCRIPTION) -> DataFrame:
+    """Each surviving revocation of a subscription with the first reactivation reported along with it.
+
+    ``history`` has repaired rows that still carry the revocation as it was
+    ``reported``.  A row tells two things: that its repaired revocation
+    stands, and that the reported one was followed by a reactivation.  Both
+    are brought together by the date alone, in one grouping.
+    """
+    nothing = _null_date()
+    followed = F.when(F.col("reactivated_on") >= F.col(reported), F.col("reactivated_on"))
+    told = F.array(
+        F.struct(F.col("revoked_on").alias("on"), F.lit(True).alias("stands"), nothing.alias("until")),
+        F.struct(F.col(reported).alias("on"), F.lit(False).alias("stands"), followed.alias("until")),
+    )
+    facts = history.select(*keys, F.explode(told).alias("fact")).where("fact.on IS NOT NULL")
+    pairs = facts.groupBy(*keys, F.col("fact.on").alias("revoked_on")).agg(
+        F.max("fact.stands").alias("stands"), F.min("fact.until").alias("reactivated_on")
+    )
+    return pairs.where("stands").drop("stands").withColumn("days_without_service", days_between("reactivated_on", "revoked_on"))

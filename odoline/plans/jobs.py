@@ -9,11 +9,12 @@ sampled or capped.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoline.model import DEFAULT_AS_OF, DEFAULT_RULES, SUBSCRIPTION, TERM_STATE, VEHICLE
+from odoline.model import DEFAULT_AS_OF, DEFAULT_RULES, HISTORY_COLUMNS, READING_COLUMNS, SUBSCRIPTION, TERM_STATE, VEHICLE
 from odoline.operators import cleaning, revocations, terms, usage
 from odoline.plans import status
 from odoline.sources import read_snapshots
@@ -104,19 +105,19 @@ def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = status.per_part(_raw(spark, data_dir), lambda rows, steps: usage.reading_delta(rows, VEHICLE, "km_tot", steps))
+    delta = lambda rows, steps: usage.reading_delta(rows, VEHICLE, "km_tot", steps)
+    df = status.per_part(_raw(spark, data_dir), delta, columns=READING_COLUMNS)
     return df.select(*IDS, "km_tot", "prev_km_tot", "km_delta")
 
 
 def reset_aware_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = status.per_part(
-        _raw(spark, data_dir), lambda rows, steps: usage.reset_aware_increment(rows, VEHICLE, "km_tot", DEFAULT_RULES, steps)
-    )
+    increment = lambda rows, steps: usage.reset_aware_increment(rows, VEHICLE, "km_tot", DEFAULT_RULES, steps)
+    df = status.per_part(_raw(spark, data_dir), increment, columns=READING_COLUMNS)
     return df.select(*IDS, "km_tot", "km_increment")
 
 
 def lifetime_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.usage_rows(_raw(spark, data_dir)).select(*IDS, "km_increment", "km_lifetime")
+    return status.usage_rows(_raw(spark, data_dir), columns=READING_COLUMNS).select(*IDS, "km_increment", "km_lifetime")
 
 
 def flag_revocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +126,8 @@ def flag_revocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_usage(spark: SparkSession, data_dir: str, fn) -> DataFrame:
     """``fn(usage_rows, steps)`` on every part of the status job's split by vehicle heat."""
-    return status.per_part(
-        _raw(spark, data_dir), lambda rows, steps: fn(usage.vehicle_usage(rows, VEHICLE, DEFAULT_RULES, steps), steps)
-    )
+    on_part = lambda rows, steps: fn(usage.vehicle_usage(rows, VEHICLE, DEFAULT_RULES, steps), steps)
+    return status.per_part(_raw(spark, data_dir), on_part, columns=HISTORY_COLUMNS)
 
 
 def debounce_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +149,11 @@ def earliest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clear_revocation_at_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.history_rows(_raw(spark, data_dir)).select(*SUB_IDS, "activated_on", "revoked_on")
+    return status.history_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS).select(*SUB_IDS, "activated_on", "revoked_on")
 
 
 def served_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = status.completion_rows(_raw(spark, data_dir))
+    rows = status.completion_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS)
     uncapped = terms.served_days_from(F.col("next_activation"))
     return rows.withColumn("served_days", uncapped).select(
         *SUB_IDS, "activated_on", "expires_on", "revoked_on", "next_activation", "served_days"
@@ -161,46 +161,43 @@ def served_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_served_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.completion_rows(_raw(spark, data_dir)).select(*SUB_IDS, "activated_on", "revoked_on", "served_days")
+    return status.completion_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS).select(*SUB_IDS, "activated_on", "revoked_on", "served_days")
 
 
 def completion_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.completion_rows(_raw(spark, data_dir)).select(*SUB_IDS, "served_days", "term_days", "completion_ratio")
+    return status.completion_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS).select(*SUB_IDS, "served_days", "term_days", "completion_ratio")
 
 
 def term_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.term_completion(status.completion_rows(_raw(spark, data_dir)), TERM_STATE).select(
+    return terms.term_completion(status.completion_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS), TERM_STATE).select(
         *TERM_STATE, "term_days", "served_days", "completion_ratio"
     )
 
 
 def count_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.count_revocations(status.history_rows(_raw(spark, data_dir)), SUBSCRIPTION).select(
+    return terms.count_revocations(status.history_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS), SUBSCRIPTION).select(
         *SUBSCRIPTION, "revocation_count"
     )
 
 
 def count_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.count_terms(status.history_rows(_raw(spark, data_dir)), SUBSCRIPTION).select(*SUBSCRIPTION, "term_count")
+    return terms.count_terms(status.history_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS), SUBSCRIPTION).select(*SUBSCRIPTION, "term_count")
+
+
+def _attached(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return status.attached_rows(_raw(spark, data_dir), columns=HISTORY_COLUMNS).select(*SUB_IDS, *column.split())
 
 
 def attach_revocation_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = status.history_rows(_raw(spark, data_dir))
-    counts = terms.count_revocations(history, SUBSCRIPTION)
-    return terms.attach_revocation_count(history, counts, SUBSCRIPTION).select(*SUB_IDS, "revocation_count")
+    return _attached(spark, data_dir, "revocation_count")
 
 
 def attach_term_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = status.history_rows(_raw(spark, data_dir))
-    counts = terms.count_terms(history, SUBSCRIPTION)
-    return terms.attach_term_count(history, counts, SUBSCRIPTION).select(*SUB_IDS, "term_count")
+    return _attached(spark, data_dir, "term_count")
 
 
 def attach_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = status.completion_rows(_raw(spark, data_dir))
-    completion = terms.term_completion(rows, TERM_STATE)
-    history = rows.drop("completion_ratio", "served_days", "term_days", "next_activation")
-    return terms.attach_completion(history, completion, TERM_STATE).select(*SUB_IDS, "revoked_on", "completion_ratio")
+    return _attached(spark, data_dir, "revoked_on completion_ratio")
 
 
 def select_status_columns(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -231,9 +228,15 @@ def sort_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("snapshot_date", "vehicle_id", "ingest_run", "ingest_file")
 
 
-def scan_snapshots(spark: SparkSession, data_dir: str, table: str = "odoline_source.snapshots") -> DataFrame:
-    """Read the snapshot table through the catalog (registered over the folder if absent)."""
-    io.register_table(spark, table, io.table_path(data_dir, "snapshots"))
+def scan_snapshots(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Read the snapshot table through the catalog.
+
+    A ``table`` that exists is read as it is.  One that doesn't is registered
+    over the folder; without a name it gets one that belongs to the folder.
+    """
+    path = io.table_path(data_dir, "snapshots")
+    table = table or f"odoline_source.snapshots_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    io.register_table(spark, table, path)
     return io.scan_snapshots(spark, table).select(
         "vehicle_id", "plan_type", "enrolled_on", "a1_u_eco", "snapshot_date", "km_allowance", "ingest_run"
     )

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odoline.model import HISTORY_COLUMNS
 from odoline.operators import registry
 from odoline.plans import status
 from odoline.sources import publish_table, read_snapshots, read_table
@@ -55,5 +56,5 @@ def renewal_chains(spark: SparkSession, data_dir: str, grace_days: int = 30) ->
 
 
 def registry_snapshot_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = status.history_rows(read_snapshots(spark, data_dir))
+    history = status.history_rows(read_snapshots(spark, data_dir), columns=HISTORY_COLUMNS)
     return registry.registry_snapshot_mismatch(_registry(spark, data_dir), history)

@@ -17,6 +17,7 @@ back together.  Both paths give the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,25 +64,41 @@ def by_vehicle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return raw.repartition(*VEHICLE).transform(clean_with_totals, rules)
 
 
-def split_by_heat(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY):
+def split_by_heat(
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    columns: Sequence[str] | None = None,
+):
     """CLEAN rows as parts: (rows, steps) per part.
 
+    With ``columns`` only these are kept.  Ordered steps break ties by all
+    columns present, so fewer columns make a narrower scan, shuffle and sort;
+    rows that are equal in them can stand for each other.
+
     Ordinary vehicles are clustered by vehicle once and use plain windows;
     hot vehicles use range chunks (``ChunkedSteps``).  With ``policy`` None
     everything takes the plain path.
     """
+    kept = columns or ["*"]
     return by_heat(
         require_fields(raw),
         VEHICLE,
         policy,
-        lambda rows: by_vehicle(rows, rules),
-        lambda rows: rows.transform(clean_with_totals, rules),
+        lambda rows: by_vehicle(rows, rules).select(*kept),
+        lambda rows: rows.transform(clean_with_totals, rules).select(*kept),
     )
 
 
-def per_part(raw: DataFrame, fn, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
-    """``fn(clean_rows, steps)`` on every part, put together."""
-    return union_all([fn(p, s) for p, s in split_by_heat(raw, rules, policy)])
+def per_part(
+    raw: DataFrame,
+    fn,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """``fn(clean_rows, steps)`` on every part, put together; ``columns`` as in ``split_by_heat``."""
+    return union_all([fn(p, s) for p, s in split_by_heat(raw, rules, policy, columns)])
 
 
 def _usage(part: DataFrame, steps, rules: Rules) -> DataFrame:
@@ -101,35 +118,58 @@ def _completion(part: DataFrame, steps, rules: Rules) -> DataFrame:
     )
 
 
-def _status(part: DataFrame, steps, as_of: dt.date, rules: Rules) -> DataFrame:
+def _attached(part: DataFrame, steps, rules: Rules) -> DataFrame:
     attach = attach_counts_by_window if steps is WINDOWS else attach_counts_by_join
-    return (
-        _completion(part, steps, rules)
-        .transform(attach, SUBSCRIPTION, TERM_STATE)
-        .transform(stamp_as_of, as_of)
-        .select(*STATUS_COLUMNS)
-    )
+    return _completion(part, steps, rules).transform(attach, SUBSCRIPTION, TERM_STATE)
+
 
+def _status(part: DataFrame, steps, as_of: dt.date, rules: Rules) -> DataFrame:
+    return _attached(part, steps, rules).transform(stamp_as_of, as_of).select(*STATUS_COLUMNS)
 
-def usage_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+
+def usage_rows(
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """CLEAN rows with ``prev_km_tot``, ``km_delta``, ``km_increment`` and ``km_lifetime``."""
-    return union_all([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_usage(p, s, rules) for p, s in split_by_heat(raw, rules, policy, columns)])
 
 
 def history_rows(
-    raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY, keep_flags: bool = False
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    keep_flags: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """HISTORY rows: usage rows with revocations repaired and enrolment rewritten.
 
     With ``keep_flags`` the rows also say which history rule fired
     (``debounce_fired``, ``moving_fired``).
     """
-    return union_all([_history(p, s, rules, keep_flags) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_history(p, s, rules, keep_flags) for p, s in split_by_heat(raw, rules, policy, columns)])
 
 
-def completion_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
+def completion_rows(
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """HISTORY rows with capped ``served_days``, ``term_days`` and ``completion_ratio``."""
-    return union_all([_completion(p, s, rules) for p, s in split_by_heat(raw, rules, policy)])
+    return union_all([_completion(p, s, rules) for p, s in split_by_heat(raw, rules, policy, columns)])
+
+
+def attached_rows(
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """HISTORY rows with the counts and the completion of their subscription and term state attached."""
+    return union_all([_attached(p, s, rules) for p, s in split_by_heat(raw, rules, policy, columns)])
 
 
 def select_status_columns(

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoline.model import TERM, VEHICLE
+from odoline.model import HISTORY_COLUMNS, READING_COLUMNS, TERM, TIE, VEHICLE
 from odoline.operators import allowances, approx, linking, reports
 from odoline.plans import status
 from odoline.plans.audit import revocation_audit as audit_revocations
 from odoline.sources import read_snapshots, read_table
 
 TERM_COLUMNS = list(TERM)
+TERM_DATES = ("provider", "activated_on", "expires_on")
 
 
-def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.usage_rows(read_snapshots(spark, data_dir))
+def _usage(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Usage rows with no columns but those that distances need, and ``more``."""
+    return status.usage_rows(read_snapshots(spark, data_dir), columns=[*READING_COLUMNS, *more])
 
 
 def vehicle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +27,13 @@ def vehicle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_distance(_usage(spark, data_dir)).select(
+    return reports.daily_distance(_usage(spark, data_dir, "provider")).select(
         "snapshot_date", "provider", "km_driven", "snapshot_rows", "vehicles"
     )
 
 
 def _term_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.term_distance(_usage(spark, data_dir))
+    return reports.term_distance(_usage(spark, data_dir, *TERM_DATES))
 
 
 def term_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +46,14 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     def resets(rows: DataFrame, steps) -> DataFrame:
         return reports.counter_resets(reports.with_previous_activation(rows, VEHICLE, "km_tot", steps))
 
-    return status.per_part(read_snapshots(spark, data_dir), resets).select(
+    columns = [*READING_COLUMNS, "activated_on"]
+    return status.per_part(read_snapshots(spark, data_dir), resets, columns=columns).select(
         *VEHICLE, "snapshot_date", "ingest_run", "ingest_file", "prev_km_tot", "km_tot", "renewal"
     )
 
 
 def term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = status.completion_rows(read_snapshots(spark, data_dir))
+    rows = status.completion_rows(read_snapshots(spark, data_dir), columns=HISTORY_COLUMNS)
     return reports.term_summary(rows).select(
         *TERM_COLUMNS, "enrolled_on", "revoked_on", "served_days", "completion_ratio", "snapshot_rows", "km_term"
     )
@@ -64,7 +67,7 @@ def allowance_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return allowances.allowance_alerts(_usage(spark, data_dir), read_table(spark, data_dir, "allowances"))
+    return allowances.allowance_alerts(_usage(spark, data_dir, *TERM_DATES), read_table(spark, data_dir, "allowances"))
 
 
 def allowance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def limit_reached_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = status.clean_with_totals(read_snapshots(spark, data_dir))
+    clean = status.clean_with_totals(read_snapshots(spark, data_dir)).select("vehicle_id", "provider", *TIE)
     return reports.provider_switches(clean).select("vehicle_id", "from_provider", "to_provider", "last_before", "first_after")
 
 

@@ -62,24 +62,15 @@ def write_scratch(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
-    return None if row is None else row["data_type"].strip()
-
-
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Expose files as a catalog table (an external table: dropping it keeps the files).
 
-    An existing entry of that name that points elsewhere is re-pointed.
+    An entry of that name that exists already stays as it is, wherever it points.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    if spark.catalog.tableExists(name):
-        where = _location(spark, name) or ""
-        if where.removeprefix("file:").rstrip("/") == path.removeprefix("file:").rstrip("/"):
-            return name
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=fmt)
     return name
 
 
