@@ -204,27 +204,26 @@ def silent_stretches(
     Only the pauses between a vehicle's report days are looked at, not the
     days: what is silent for long in a term lies in one long pause of the
     vehicle.  Few pauses are that long, and they meet the vehicle's few terms.
-    A vehicle that never reported has one pause without bounds.
+    A vehicle that never reported has one pause from start to end.
     """
-    # Far outside any range asked for, so that the first and last pauses have no bound of their own.
-    far_back, far_ahead = F.date_sub(F.lit(start), 1), F.date_add(F.lit(end), 1)
+    # The first pause begins with the range and the last one ends with it.
+    day_before, day_after = F.date_sub(F.lit(start), 1), F.date_add(F.lit(end), 1)
     days = snapshots.where(F.col("vehicle_id").isNotNull() & F.col("snapshot_date").between(start, end))
     days = days.select("vehicle_id", "snapshot_date").distinct()
     order = Window.partitionBy("vehicle_id").orderBy("snapshot_date")
-    before = F.coalesce(F.lag("snapshot_date").over(order), far_back)
-    is_last = F.lead("snapshot_date").over(order).isNull()
-    pause = lambda first, last: F.struct(F.date_add(first, 1).alias("first"), F.date_sub(last, 1).alias("last"))
-    own = pause(before, F.col("snapshot_date"))
-    pauses = days.select(
-        "vehicle_id", F.explode(F.when(is_last, F.array(own, pause(F.col("snapshot_date"), far_ahead))).otherwise(F.array(own))).alias("pause")
-    ).where(F.datediff("pause.last", "pause.first") + 1 >= min_days)
+    pause = lambda before, after: F.struct(F.date_add(before, 1).alias("first"), F.date_sub(after, 1).alias("last"))
+    marked = days.withColumns({"before": F.lag("snapshot_date").over(order), "after": F.lead("snapshot_date").over(order)})
+    own = pause(F.coalesce("before", day_before), F.col("snapshot_date"))
+    final = F.when(F.col("after").isNull(), pause(F.col("snapshot_date"), day_after))
+    pauses = marked.select("vehicle_id", F.explode(F.array(own, final)).alias("pause")).where(
+        F.datediff("pause.last", "pause.first") + 1 >= min_days
+    )
     active = registry.select(
         "vehicle_id", "provider", "activated_on",
         F.greatest("activated_on", F.lit(start)).alias("_from"),
         F.least(F.date_sub("expires_on", 1), F.date_sub("revoked_on", 1), F.lit(end)).alias("_to"),
     ).where(F.datediff("_to", "_from") + 1 >= min_days)
-    silent = days.select("vehicle_id").distinct().withColumn("_reports", F.lit(True))
-    never = active.join(silent, "vehicle_id", "left_anti").withColumn("pause", pause(far_back, far_ahead))
+    never = active.join(days.select("vehicle_id").distinct(), "vehicle_id", "left_anti").withColumn("pause", pause(day_before, day_after))
     found = active.join(pauses, "vehicle_id").unionByName(never).select(
         "vehicle_id", "provider", "activated_on",
         F.greatest("_from", "pause.first").alias("silent_from"), F.least("_to", "pause.last").alias("silent_to"),

@@ -141,7 +141,7 @@ def revocation_outcomes(history: DataFrame, reported: str = "reported_revocation
         F.struct(F.col("revoked_on").alias("on"), F.lit(True).alias("stands"), nothing.alias("until")),
         F.struct(F.col(reported).alias("on"), F.lit(False).alias("stands"), followed.alias("until")),
     )
-    facts = history.select(*keys, F.explode(told).alias("fact")).where("fact.on IS NOT NULL")
+    facts = history.select(*keys, F.explode(told).alias("fact")).where(F.col("fact.on").isNotNull())
     pairs = facts.groupBy(*keys, F.col("fact.on").alias("revoked_on")).agg(
         F.max("fact.stands").alias("stands"), F.min("fact.until").alias("reactivated_on")
     )

@@ -61,3 +61,8 @@ def snapshot_ingest(spark: SparkSession, data_dir: str, folder: str | None = Non
     return read_stage(spark, f"{folder}/history").select(
         "vehicle_id", "snapshot_date", "ingest_file", "ingest_run", "ingest_date", "a1_u_eco"
     )
+
+
+def provider_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the delay between extract and load date per provider and month, re-sent files apart."""
+    return quality.load_delays(read_snapshots(spark, data_dir), read_table(spark, data_dir, "deliveries"))

@@ -58,3 +58,14 @@ def renewal_chains(spark: SparkSession, data_dir: str, grace_days: int = 30) ->
 def registry_snapshot_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     history = status.history_rows(read_snapshots(spark, data_dir), columns=HISTORY_COLUMNS)
     return registry.registry_snapshot_mismatch(_registry(spark, data_dir), history)
+
+
+def silent_vehicles(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2023, 12, 31),
+    min_days: int = 30,
+) -> DataFrame:
+    """Long stretches of active terms for which nothing was reported, so that driving may have gone uncounted."""
+    return registry.silent_stretches(_registry(spark, data_dir), read_snapshots(spark, data_dir), start, end, min_days)

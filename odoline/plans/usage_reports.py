@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odoline.functions import day_first_date
 from odoline.model import HISTORY_COLUMNS, READING_COLUMNS, TERM, TIE, VEHICLE
 from odoline.operators import allowances, approx, linking, reports
+from odoline.operators.cleaning import clean_snapshots
+from odoline.operators.revocations import revocation_outcomes
 from odoline.plans import status
 from odoline.plans.audit import revocation_audit as audit_revocations
 from odoline.sources import read_snapshots, read_table
@@ -115,3 +118,16 @@ def unreadable_plate_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     if hot is None:
         return linking.unreadable_plate_linking(clean.where(F.lit(False)), "")
     return linking.unreadable_plate_linking(clean, hot)
+
+
+def vehicle_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plate hashes whose class changes over time, which splits their history into several vehicles."""
+    return reports.class_changes(clean_snapshots(read_snapshots(spark, data_dir))).select(
+        "vehicle_id", "changed_on", "categories", "fuels", "emission_classes", "gaps_only", "vehicles"
+    )
+
+
+def revocation_reactivation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surviving revocation with the reactivation that ends it, and the days without service."""
+    raw = read_snapshots(spark, data_dir).withColumn("reported_revocation", day_first_date("revoked_on"))
+    return revocation_outcomes(status.history_rows(raw, columns=[*HISTORY_COLUMNS, "reported_revocation"]))
