@@ -35,16 +35,32 @@ class _Reader:
         return found
 
 
+def _selected(bits: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where the wanted ones (numbered from 0) lie in 64-bit words, given how many lie before each word."""
+    word = np.searchsorted(before, wanted, side="right") - 1
+    left = (wanted - before[word]).astype(np.int64)
+    rest, place = bits[word], np.zeros(len(wanted), np.uint64)
+    for half in (32, 16, 8, 4, 2, 1):
+        lower = np.bitwise_count(rest & np.uint64((1 << half) - 1)).astype(np.int64)
+        above = left >= lower
+        left -= np.where(above, lower, 0)
+        step = np.where(above, half, 0).astype(np.uint64)
+        rest, place = rest >> step, place + step
+    return word * 64 + place.astype(np.int64)
+
+
 class SortedNumbers:
-    """An Elias-Fano sequence of ascending 64-bit numbers, read from bytes that ``encode`` wrote."""
+    """An Elias-Fano sequence of ascending 64-bit numbers, read from bytes that ``encode`` wrote.
+
+    The high parts stay packed: one bit for each number and one for each high
+    part, with a count for every 64 of them.
+    """
 
     def __init__(self, reader: _Reader):
-        self.n, self.low_bytes = (int(x) for x in reader.read(np.int64))
+        self.n, self.low_bytes, self.highs = (int(x) for x in reader.read(np.int64))
         self.low_bits = 8 * self.low_bytes
         self.bytes = reader.read(np.uint8).reshape(self.n, self.low_bytes)
-        gaps = np.flatnonzero(np.unpackbits(reader.read(np.uint8)) == 0)
-        # How many numbers come before each high part: each gap closes one.
-        self.starts = np.append(0, gaps - np.arange(len(gaps)))
+        self.bits, self.ones, self.zeros = reader.read(np.uint64), reader.read(np.int64), reader.read(np.int64)
 
     @staticmethod
     def encode(out: io.BytesIO, numbers: np.ndarray) -> None:
@@ -54,11 +70,22 @@ class SortedNumbers:
         low_bytes = next(b for b in range(1, 8) if top >> (8 * b) <= 64 * max(n, 4))
         highs = (numbers >> np.uint64(8 * low_bytes)).astype(np.int64)
         # Each number is a one; each high part ends with a zero.
-        bits = np.zeros(n + (top >> (8 * low_bytes)) + 1, np.uint8)
+        n_highs = (top >> (8 * low_bytes)) + 1
+        bits = np.zeros(-(-(n + n_highs) // 64) * 64, np.uint8)
         bits[highs + np.arange(n)] = 1
-        _write(out, np.array([n, low_bytes]))
+        words = np.packbits(bits, bitorder="little").view("<u8")
+        ones = np.append(0, np.cumsum(np.bitwise_count(words), dtype=np.int64))[:-1]
+        _write(out, np.array([n, low_bytes, n_highs]))
         _write(out, np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(n, 8)[:, :low_bytes]))
-        _write(out, np.packbits(bits))
+        for array in (words, ones, np.arange(len(words)) * 64 - ones):
+            _write(out, array)
+
+    def _start(self, highs: np.ndarray) -> np.ndarray:
+        """How many numbers have a smaller high part: the ones before the zero that ends the one before."""
+        starts = np.zeros(len(highs), np.int64)
+        later = highs > 0
+        starts[later] = _selected(~self.bits, self.zeros, highs[later] - 1) - (highs[later] - 1)
+        return starts
 
     def _lows(self, places: np.ndarray) -> np.ndarray:
         whole = np.zeros((len(places), 8), np.uint8)
@@ -67,11 +94,10 @@ class SortedNumbers:
 
     def successor(self, wanted: np.ndarray) -> np.ndarray:
         """The place of the first number that isn't smaller, for each wanted one; ``n`` if there is none."""
-        last = len(self.starts) - 1
-        highs = np.minimum(wanted >> np.uint64(self.low_bits), np.uint64(last)).astype(np.int64)
+        highs = np.minimum(wanted >> np.uint64(self.low_bits), np.uint64(self.highs)).astype(np.int64)
         lows = wanted & np.uint64((1 << self.low_bits) - 1)
-        left = self.starts[highs]
-        right = self.starts[np.minimum(highs + 1, last)]
+        left = self._start(highs)
+        right = self._start(np.minimum(highs + 1, self.highs))
         while True:  # binary search within the numbers that share the high part
             open_ = left < right
             if not open_.any():
@@ -84,18 +110,18 @@ class SortedNumbers:
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The numbers at these places."""
-        highs = np.searchsorted(self.starts, places, side="right") - 1
+        highs = _selected(self.bits, self.ones, places) - places
         return (highs.astype(np.uint64) << np.uint64(self.low_bits)) | self._lows(places)
 
 
-def quantise(probabilities: np.ndarray) -> np.ndarray:
-    """Codes 1 to 255 for probabilities, even in their logarithm down to 1e-9; 0 stands for none."""
-    logs = np.log10(np.clip(probabilities, 1e-9, 1))
-    return (1 + np.rint((logs + 9) / 9 * (CODES - 2))).astype(np.uint8)
+def quantise(probabilities: np.ndarray) -> tuple[np.ndarray, float]:
+    """Codes 1 to 255, even in the logarithm from the least probability to 1, and that least one; 0 stands for none."""
+    least = float(probabilities.min(initial=0.5))
+    return (1 + np.rint((1 - np.log(probabilities) / np.log(least)) * (CODES - 2))).astype(np.uint8), least
 
 
-def dequantise(codes: np.ndarray) -> np.ndarray:
-    table = 10 ** ((np.arange(CODES) - 1) / (CODES - 2) * 9 - 9)
+def dequantise(codes: np.ndarray, least: float) -> np.ndarray:
+    table = least ** (1 - (np.arange(CODES) - 1) / (CODES - 2))
     table[0] = 0
     return table[codes]
 
@@ -107,14 +133,18 @@ class BigramTrie:
     """
 
     def __init__(self, words: np.ndarray, sizes: np.ndarray, successors: np.ndarray, probabilities: np.ndarray):
-        """``words`` ascend; word i has the next ``sizes[i]`` of the ``successors`` (32-bit, ascending within a word)."""
+        """``words`` ascend; word i has the next ``sizes[i]`` of the ``successors`` (32-bit, ascending within a word).
+
+        ``least`` is what the smallest code stands for.
+        """
         out = io.BytesIO()
         SortedNumbers.encode(out, words)
         SortedNumbers.encode(out, np.append(0, np.cumsum(sizes)).astype(np.uint64))
         # With its word's number above it, a successor is larger than those of all words before.
         owners = np.repeat(np.arange(len(words), dtype=np.uint64), sizes)
         SortedNumbers.encode(out, (owners << np.uint64(32)) | successors.astype(np.uint64))
-        _write(out, quantise(probabilities))
+        codes, self.least = quantise(probabilities)
+        _write(out, codes)
         with tempfile.TemporaryFile() as file:
             file.write(out.getbuffer())
             file.flush()
