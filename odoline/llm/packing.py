@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoline.llm.batches import map_texts
-from odoline.llm.tokenizers_io import byte_level_encoding
+from odoline.llm.tokenizers_io import byte_level_ids
 from odoline.sources.tables import write_scratch
 
 
@@ -164,10 +164,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def cut(texts: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
-        encoding = byte_level_encoding(tokenizer)
         rows = []
         for i, text in enumerate(texts.to_pylist()):
-            ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], dtype="<u4")
+            ids = np.array([*byte_level_ids(tokenizer, text), end_id], dtype="<u4")
             starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
             for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
                 rows.append((i, piece, start, stop - start, ids[start:stop].tobytes()))

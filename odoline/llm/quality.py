@@ -44,7 +44,7 @@ def text_statistics(text: str) -> list[float]:
         len(set(words)) / max(1.0, n**0.9),
         sum(map(eq, words, words[1:])) / max(1, n),
         share(UPPER), share(DIGITS), share(SYMBOLS), share(b"!"), share(MARKS),
-        1 - len(set(lines)) / max(1, len(lines)),
+        1 - len(set(lines)) / len(lines) if lines else 0.0,
     )
     log = np.log1p
     return [

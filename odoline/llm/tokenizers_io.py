@@ -9,10 +9,14 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import tiktoken
 from tokenizers import Tokenizer
 
+# White space from this length on overruns the stack of tiktoken's matcher.
+LONG_SPACE = re.compile(r"\s{50000}")
+
 # The split rule of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -56,6 +60,23 @@ def byte_level_encoding(content: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=4)
+def _whole_tokenizer(content: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(content)
+
+
+def byte_level_ids(content: str, text: str) -> list[int]:
+    """The token ids of a text; special tokens in it count as such.
+
+    The fast encoder can't take very long white space; the slower one, which
+    gives the same ids, reads such texts.
+    """
+    if len(text) >= 50_000 and LONG_SPACE.search(text):
+        return _whole_tokenizer(content).encode(text, add_special_tokens=False).ids
+    return byte_level_encoding(content).encode(text, allowed_special="all")
+
+
 @functools.lru_cache(maxsize=4)
 def word_tokenizer(content: str) -> Tokenizer:
     """A tokenizer that drops white space, so a text has the tokens of its words in turn.
