@@ -11,7 +11,7 @@ from odoline.model import DEFAULT_AS_OF, DEFAULT_RULES, STATUS_COLUMNS, VEHICLE,
 from odoline.operators import changes
 from odoline.plans import status
 from odoline.sources import publish_table, read_snapshots
-from odoline.sources.bucketed import read_bucketed, replace_buckets, write_bucketed
+from odoline.sources.batches import KeyedResults, ddl, same_keys
 from odoline.sources.tables import dated_table_name, new_version, work_root
 
 DEFAULT_CUTOFF_A = dt.date(2023, 6, 30)
@@ -50,44 +50,31 @@ def anonymised_status_export(
     )
 
 
-def refresh_status(
-    spark: SparkSession, folder: str, snapshots: DataFrame, new_rows: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES
-) -> list[int]:
-    """Bring a bucketed status table up to date after ``new_rows`` arrived.
+def write_status(table: KeyedResults, snapshots: DataFrame, as_of: dt.date, batch_id: int, touched: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Add to a status table the status of the ``touched`` vehicles, each from its whole history in ``snapshots``.
 
-    Only vehicles that received rows are recomputed, each from its whole
-    history in ``snapshots`` (old and new rows): a vehicle's status depends
-    on its own rows alone.  Other vehicles keep their stored rows.
+    A vehicle's status depends on its own rows alone, so the others keep what
+    earlier batches stored for them.  The same batch again takes its own place.
     """
-
-    def recompute(affected: DataFrame) -> DataFrame:
-        cond = [snapshots[k].eqNullSafe(affected[k]) for k in VEHICLE]
-        rows = snapshots.join(affected, cond, "left_semi")
-        return status.subscription_status(rows, as_of, rules)
-
-    return replace_buckets(spark, folder, VEHICLE, new_rows.select(*VEHICLE), recompute)
+    vehicles = touched.select(*VEHICLE).distinct()
+    rows = snapshots.join(vehicles, same_keys(snapshots, vehicles, VEHICLE), "left_semi")
+    table.write(status.subscription_status(rows, as_of, rules).select(*STATUS_COLUMNS), vehicles, batch_id)
 
 
 def incremental_status(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: dt.date = DEFAULT_CUTOFF_A,
-    as_of: dt.date = DEFAULT_AS_OF,
-    folder: str | None = None,
-    buckets: int = 16,
+    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF_A, as_of: dt.date = DEFAULT_AS_OF, folder: str | None = None
 ) -> DataFrame:
-    """Status built from the rows loaded by ``cutoff``, then refreshed with the later rows.
+    """Status built from the rows loaded by ``cutoff``, then brought up to date with the later rows.
 
-    ``buckets`` sets how finely the stored table is split; a refresh rewrites
-    only the buckets of vehicles that received rows.
+    The second batch computes and writes only vehicles that received rows.
     """
     raw = read_snapshots(spark, data_dir)
     folder = folder or f"{work_root(spark)}/status_tables/{new_version()}"
-    first = status.subscription_status(changes.cut(raw, cutoff), as_of)
-    write_bucketed(first.select(*STATUS_COLUMNS), folder, VEHICLE, buckets)
-    later = raw.where(F.col("ingest_date") > F.lit(cutoff))
-    refresh_status(spark, folder, raw, later, as_of)
-    return read_bucketed(spark, folder).select(
+    table = KeyedResults(folder, VEHICLE, ddl(status.subscription_status(raw, as_of, policy=None)))
+    early = changes.cut(raw, cutoff)
+    write_status(table, early, as_of, 0, early)
+    write_status(table, raw, as_of, 1, raw.where(F.col("ingest_date") > F.lit(cutoff)))
+    return table.current(spark).select(
         "vehicle_id", "provider", "snapshot_date", "ingest_run", "revoked_on", "km_lifetime",
         "term_count", "revocation_count", "completion_ratio",
     )

@@ -21,7 +21,7 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the whole change feed into a registry table (a fresh one by default) and read it back."""
     folder = folder or f"{work_root(spark)}/registry/{new_version()}"
-    upsert_changes(spark, folder, read_table(spark, data_dir, "enrolment_changes"))
+    upsert_changes(folder, read_table(spark, data_dir, "enrolment_changes"))
     return read_registry(spark, folder)
 
 

@@ -1,17 +1,16 @@
-"""The enrolment registry as a bucketed table kept current by upserts.
+"""The enrolment registry as a table of changes that batches add to.
 
-The table holds the latest change of every term, deletions included, so a
-late older change can never bring a deleted or newer term back.  Readers
-see the terms whose latest change is not a deletion.
+Each batch stores its latest change of every term, deletions included, so a
+late older change can never bring a deleted or newer term back.  Readers see
+the terms whose latest change of all batches is not a deletion.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from odoline.operators.registry import REGISTRY_COLUMNS, TERM_KEY, winning_changes
-from odoline.sources.bucketed import exists_bucketed, read_bucketed, replace_buckets, write_bucketed
+from odoline.operators.registry import registry_merge, winning_changes
+from odoline.sources.batches import BATCH, read_batches, write_batch
 
 CHANGE_SCHEMA = (
     "change_id bigint, vehicle_id string, provider string, plan_type string, vehicle_category string, "
@@ -20,32 +19,15 @@ CHANGE_SCHEMA = (
 )
 
 
-def _semi(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    cond = None
-    for k in TERM_KEY:
-        c = rows[k].eqNullSafe(keys[k])
-        cond = c if cond is None else cond & c
-    return rows.join(keys, cond, "left_semi")
-
-
-def upsert_changes(spark: SparkSession, folder: str, changes: DataFrame, buckets: int = 16) -> None:
+def upsert_changes(folder: str, changes: DataFrame, batch_id: int = 0) -> None:
     """Apply ``changes`` to the registry table: for each term the latest change wins.
 
-    Applying the same changes again leaves the table as it was.
+    The same changes again, in this batch or another, leave the registry as it was.
     """
-    if not exists_bucketed(spark, folder):
-        columns = [f.split(" ")[0] for f in CHANGE_SCHEMA.split(", ")]
-        write_bucketed(winning_changes(changes.select(*columns)).select(*columns), folder, TERM_KEY, buckets)
-        return
-    current = read_bucketed(spark, folder)
-    changes = changes.select(*current.columns)
-
-    def recompute(keys: DataFrame) -> DataFrame:
-        return winning_changes(_semi(current, keys).unionByName(_semi(changes, keys))).select(*current.columns)
-
-    replace_buckets(spark, folder, TERM_KEY, changes.select(*TERM_KEY), recompute)
+    columns = [f.split(" ")[0] for f in CHANGE_SCHEMA.split(", ")]
+    write_batch(winning_changes(changes.select(*columns)).select(*columns), folder, batch_id)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Current terms: the latest change of each term unless it deleted the term."""
-    return read_bucketed(spark, folder).where(F.col("op") != "delete").select(*REGISTRY_COLUMNS)
+    return registry_merge(read_batches(spark, folder, CHANGE_SCHEMA).drop(BATCH))

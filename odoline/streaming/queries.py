@@ -14,48 +14,44 @@ from odoline.sources.tables import new_version, work_root
 from odoline.streaming import jobs
 
 
-# Buckets of the landing and result tables; raise it for large fleets.
-BUCKETS = 16
-
-
 def _work(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/streams/{name}/{new_version()}"
 
 
 def stream_vehicle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_vehicle_distance(
-        spark, data_dir, _work(spark, "vehicle_distance"), glob="snapshots.parquet", buckets=BUCKETS
+        spark, data_dir, _work(spark, "vehicle_distance"), glob="snapshots.parquet"
     )
 
 
 def stream_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_file_counts(
-        spark, data_dir, _work(spark, "file_counts"), glob="snapshots.parquet", buckets=BUCKETS
+        spark, data_dir, _work(spark, "file_counts"), glob="snapshots.parquet"
     )
 
 
 def stream_revocation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_revocation_alerts(
-        spark, data_dir, _work(spark, "revocation_alerts"), glob="snapshots.parquet", buckets=BUCKETS
+        spark, data_dir, _work(spark, "revocation_alerts"), glob="snapshots.parquet"
     )
 
 
 def stream_allowance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "allowances")
     return jobs.stream_allowance_alerts(
-        spark, data_dir, rules, _work(spark, "allowance_alerts"), glob="snapshots.parquet", buckets=BUCKETS
+        spark, data_dir, rules, _work(spark, "allowance_alerts"), glob="snapshots.parquet"
     )
 
 
 def registry_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.registry_stream_upsert(
-        spark, data_dir, _work(spark, "registry"), glob="enrolment_changes.parquet", buckets=BUCKETS
+        spark, data_dir, _work(spark, "registry"), glob="enrolment_changes.parquet"
     )
 
 
 def snapshot_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "deliveries")
     out = jobs.snapshot_stream_ingest(
-        spark, data_dir, deliveries, _work(spark, "ingest"), glob="snapshots.parquet", buckets=BUCKETS
+        spark, data_dir, deliveries, _work(spark, "ingest"), glob="snapshots.parquet"
     )
     return out.select("vehicle_id", "snapshot_date", "ingest_file", "ingest_run", "ingest_date", "a1_u_eco")

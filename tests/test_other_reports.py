@@ -110,7 +110,7 @@ def test_publish_replaces_same_day_and_keeps_others(spark, small_dir):
 
 
 def test_incremental_status_equals_full_rebuild(spark, medium_dir):
-    got = history.incremental_status(spark, medium_dir, cutoff=dt.date(2022, 6, 30), buckets=8)
+    got = history.incremental_status(spark, medium_dir, cutoff=dt.date(2022, 6, 30))
     full = status.subscription_status(read_snapshots(spark, medium_dir), AS_OF).select(*got.columns)
     assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(full))
 
