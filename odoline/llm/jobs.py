@@ -90,6 +90,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.contamination(docs, items).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         _digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 

@@ -22,6 +22,9 @@ from odoline.llm.batches import PIECE_BYTES, map_texts, pieces, whole_text
 
 DIMENSIONS = 1024
 
+# Trigram vectors held at once: 4 bytes times dimensions each, and as much again to make them.
+TRIGRAMS_AT_ONCE = 8_192
+
 # Letters share this many vectors; code points are spread over them, and 0 stands for gaps between words.
 LETTER_VECTORS = 1024
 
@@ -71,9 +74,16 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     middle = owner[1:-1]
     real = numbers[1:-1] != 0
     known, column = np.unique(trigrams[real], return_inverse=True)
-    counts = np.bincount(middle[real] * len(known) + column, minlength=len(texts) * len(known))
-    counts = np.sqrt(counts.reshape(len(texts), len(known)), dtype=np.float32)
-    return counts @ _trigram_vectors(known), counts.any(axis=1)
+    of_text = middle[real]
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    # A script with many letters has many different trigrams, so their vectors are added up in slices.
+    for start in range(0, len(known), TRIGRAMS_AT_ONCE):
+        part = known[start : start + TRIGRAMS_AT_ONCE]
+        inside = (column >= start) & (column < start + len(part))
+        cells = of_text[inside] * len(part) + column[inside] - start
+        counts = np.bincount(cells, minlength=len(texts) * len(part)).reshape(len(texts), len(part))
+        vectors += np.sqrt(counts, dtype=np.float32) @ _trigram_vectors(part)
+    return vectors, np.bincount(of_text, minlength=len(texts)) > 0
 
 
 def _in_blocks(texts: list[str], size: int = 64) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:

@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odoline.llm.batches import pieces, whole_text
+from odoline.llm.batches import free_name, pieces, whole_text
 from odoline.llm.elias_fano import BigramTrie, dequantise
 from odoline.llm.token_counts import frequent_words
 from odoline.llm.words import word_hashes
@@ -263,6 +263,11 @@ def score_texts(docs: DataFrame, learned: str, column: str = "text", shard_bytes
     frequent = np.append(word_hashes(pa.array(frequent_words(docs, FREQUENT_CONTEXTS, column), pa.string()))[0], END)
 
     taught = F.coalesce(F.col(f"`{learned}`"), F.lit(False))
+    if clashes := {c for c in kept if c.lower() in ("text_in", "learned_in")}:
+        # The two working columns give way to columns of the caller's that are called like them.
+        moved = {c: free_name([*docs.columns, *new], f"own_{c}") for c in clashes}
+        back = {new_name: c for c, new_name in moved.items()}
+        return score_texts(docs.withColumnsRenamed(moved), moved.get(learned, learned), column, shard_bytes).withColumnsRenamed(back)
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], taught.alias("learned_in"), text.alias("text_in"))
     figures = _word_figures(rows)
     asked = rows.mapInArrow(lambda batches: _ask(batches, n_shards, frequent), ROW)

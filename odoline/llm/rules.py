@@ -3,9 +3,9 @@
 Five counts are taken from every text.  Their distribution within each
 language and source is kept as quantile sketches that Spark merges across
 tasks, and set the limits: a text in the tail of its own language and
-source, and far outside their middle half, is dropped.  Fixed cutoffs remain
-for texts that no source should hold (see ``BASE``), and a fixed slack for
-languages and sources with too few texts to have a tail (see ``FEW``).
+source, and far outside their middle half, is dropped.  The tail of a few
+texts is empty, so small sources lose nothing to these limits.  Fixed cutoffs
+remain for texts that no source should hold (see ``BASE``).
 """
 
 from __future__ import annotations
@@ -25,26 +25,24 @@ WINDOW = 8
 #: A text fails outright below this many words, or above this percentage of words in repeated windows.
 BASE = {"least_words": 20, "most_repeated": 30}
 
-#: Share of a group's texts in a tail, and the number of texts below which a tail is empty.
+#: Share of a group's texts in a tail.
 TAIL = 0.05
-FEW = 20
 
 
 @dataclass(frozen=True)
 class Limit:
-    """A share of a text, and for small groups the least distance from the middle half at which it counts as odd."""
+    """A share of a text, which may be odd by being large, or also by being small."""
 
     name: str
     value: str
-    slack: float
     both_sides: bool = False
 
 
 LIMITS = (
-    Limit("symbols", "n_symbols / greatest(word_chars, 1)", 0.05),
-    Limit("dup_lines", "n_dup_lines / greatest(n_lines, 1)", 0.25),
-    Limit("repeats", "n_repeat_words / greatest(n_words, 1)", 0.25),
-    Limit("word_length", "word_chars / greatest(n_words, 1)", 2.0, both_sides=True),
+    Limit("symbols", "n_symbols / greatest(word_chars, 1)"),
+    Limit("dup_lines", "n_dup_lines / greatest(n_lines, 1)"),
+    Limit("repeats", "n_repeat_words / greatest(n_words, 1)"),
+    Limit("word_length", "word_chars / greatest(n_words, 1)", both_sides=True),
 )
 
 
@@ -136,7 +134,7 @@ def group_limits(measured: DataFrame, groups: list[str], accuracy: int = 800) ->
     bounds = []
     for m in LIMITS:
         low, high = quantile(m, 0.25), quantile(m, 0.75)
-        reach = F.greatest((high - low) * 3, F.when(F.col("n_judged") < FEW, m.slack).otherwise(0.0))
+        reach = (high - low) * 3
         bounds += [
             (F.least(low - reach, quantile(m, TAIL)) if m.both_sides else F.lit(float("-inf"))).alias(f"{m.name}_low"),
             F.greatest(high + reach, quantile(m, 1 - TAIL)).alias(f"{m.name}_high"),
@@ -152,15 +150,17 @@ def apply_rules(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"), c
     """
     measured = write_scratch(measure_texts(docs, column), "measures")
     limits = group_limits(measured, list(groups))
-    limits = limits.select(*[F.col(g).alias(f"limits_{g}") for g in groups], *[c for c in limits.columns if c not in groups])
+    # Names of the limits that no column of the texts has.
+    renamed = {c: free_name(measured.columns, f"limits_{c}") for c in limits.columns}
+    limits = limits.select(*[F.col(c).alias(new) for c, new in renamed.items()])
     same = None
     for g in groups:
-        match = F.col(g).eqNullSafe(F.col(f"limits_{g}"))
+        match = F.col(g).eqNullSafe(F.col(renamed[g]))
         same = match if same is None else same & match
     failed = _base_failed()
     within = F.lit(True)
     for m in LIMITS:
-        within &= F.expr(m.value).between(F.col(f"{m.name}_low"), F.col(f"{m.name}_high"))
+        within &= F.expr(m.value).between(F.col(renamed[f"{m.name}_low"]), F.col(renamed[f"{m.name}_high"]))
     return measured.join(limits, same).select(
         *[F.col(f"`{c}`") for c in measured.columns if c not in ("base_failed", "kept")],
         failed.alias("base_failed"), (~failed & within).alias("kept"),

@@ -31,18 +31,44 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Longest word held in the broadcast table, in characters: with the number of words it bounds the size.
 LONGEST_SHARED_WORD = 40
 
+# Groups in which sketches of frequent words are merged first, however many tasks there are.
+SKETCH_GROUPS = 64
+
+# What a word takes in a worker's cache besides its own bytes.
+ENTRY_BYTES = 120
+
+
+class _Cache:
+    """The word lengths that a Python worker has at hand, and about how many bytes they take."""
+
+    def __init__(self):
+        self.lengths: dict[bytes, int] = {}
+        self.size = 0
+
+    def add(self, lengths: dict[bytes, int]) -> None:
+        self.lengths.update(lengths)
+        self.size += sum(map(len, lengths)) + ENTRY_BYTES * len(lengths)
+
+    def clear(self) -> None:
+        self.lengths.clear()
+        self.size = 0
+
+
 @functools.lru_cache(maxsize=2)
-def _known_lengths(tokenizer: str) -> dict[bytes, int]:
-    """The word lengths that this Python worker has at hand."""
-    return {}
+def _cache(tokenizer: str) -> _Cache:
+    return _Cache()
 
 
 def frequent_words(docs: DataFrame, n_words: int, column: str = "text") -> list[str]:
     """About the ``n_words`` most frequent lower-cased words of all texts (at most that many)."""
     words = docs.select(F.explode(F.split(F.lower(whole_text(column)), WHITE_SPACE)).alias("word"))
     words = words.where(F.length("word").between(1, LONGEST_SHARED_WORD))
-    row = words.agg(F.expr(f"approx_top_k(word, {n_words}, {n_words * 4})").alias("top")).first()
-    return [item["item"] for item in row["top"] or []]
+    grouped = words.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+    sketches = grouped.agg(F.expr(f"approx_top_k_accumulate(word, {n_words * 4})").alias("sketch"))
+    # Grouped by a constant, no sketches merge to no row instead of failing.
+    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {n_words * 4})").alias("sketch"))
+    row = merged.select(F.expr(f"approx_top_k_estimate(sketch, {n_words})").alias("top")).first()
+    return [item["item"] for item in (row["top"] if row else None) or []]
 
 
 def word_lengths(words: list[str], tokenizer: str) -> dict[bytes, int]:
@@ -65,7 +91,7 @@ def token_counts(
     limit: int = 2048,
     column: str = "text",
     shared_words: int = 16_384,
-    cached_words: int = 400_000,
+    cached_bytes: int = 64 << 20,
 ) -> DataFrame:
     """The columns of ``docs`` other than the text, with n_bytes, n_tokens and over_limit.
 
@@ -74,7 +100,7 @@ def token_counts(
     tokenizer does by default; begin and end tokens are not counted.  A NULL
     or empty text has 0 bytes and 0 tokens.  Columns named like the new ones
     are replaced.  ``shared_words`` bounds the broadcast table,
-    ``cached_words`` each worker's cache; neither changes a count.
+    ``cached_bytes`` each worker's cache; neither changes a count.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         word_lengths(frequent_words(docs, shared_words, column), tokenizer)
@@ -83,15 +109,16 @@ def token_counts(
     special = [t["content"].encode().lower() for t in json.loads(tokenizer)["added_tokens"]]
 
     def count(texts: pa.Array) -> tuple[None, list[pa.Array]]:
-        known = _known_lengths(tokenizer)
-        if len(known) > cached_words:
-            known.clear()
-        if not known:
-            known.update(shared.value)
+        cache = _cache(tokenizer)
+        if cache.size > cached_bytes:
+            cache.clear()
+        if not cache.size:
+            cache.add(shared.value)
+        known = cache.lengths
         encoded = texts.cast(pa.binary()).to_pylist()
         words = [_words_of(t, special) for t in encoded]
         missing = [w.decode() for w in set(chain.from_iterable(words)).difference(known)]
-        known.update(word_lengths(missing, tokenizer))
+        cache.add(word_lengths(missing, tokenizer))
         totals = [sum(map(known.__getitem__, w)) for w in words]
         return None, [
             pa.array([len(t) for t in encoded], pa.int64()),
