@@ -34,7 +34,7 @@ def plate_hash_groups(snapshots: DataFrame) -> DataFrame:
     # Hashes sort before plates, so a group's smallest node is its smallest hash.
     nodes = edges.select(F.concat(F.lit("h"), "vehicle_id").alias("a"), F.concat(F.lit("p"), "plate").alias("b"))
     labels = connected_components(nodes).where(F.col("node").startswith("h")).select(
-        F.substring("node", 2, 1_000).alias("vehicle_id"), F.substring("component", 2, 1_000).alias("label")
+        F.expr("substring(node, 2)").alias("vehicle_id"), F.expr("substring(component, 2)").alias("label")
     )
     sizes = (
         edges.join(labels, "vehicle_id")
