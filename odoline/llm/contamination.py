@@ -33,12 +33,13 @@ def terms_of(text: Column) -> Column:
 
 
 def positional_index(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """The terms of every text by position, written as a table: ``key``, row and terms.
+    """The terms of every text by position, written as a table: ``key``, row, terms and their number.
 
     ``row`` tells texts apart even where keys repeat.
     """
     text = whole_text(column)
-    return write_scratch(docs.select(key, F.xxhash64(key, text).alias("row"), terms_of(text).alias("terms")), "positions")
+    terms = docs.select(key, F.xxhash64(key, text).alias("row"), terms_of(text).alias("terms"))
+    return write_scratch(terms.withColumn("n_words", F.size("terms").cast("bigint")), "positions")
 
 
 def _postings(index: DataFrame) -> DataFrame:
@@ -154,10 +155,10 @@ def contamination(
         named("phrase").alias("found"), named("near").alias("almost"),
     )
     nothing = F.expr("CAST(array() AS array<string>)")
-    n_words, n_hit = F.size("terms").cast("bigint"), F.coalesce("hit", F.lit(0)).cast("bigint")
-    return index.join(by_row, "row", "left").select(
-        key, n_words.alias("n_words"), n_hit.alias("n_hit"),
+    n_hit = F.coalesce("hit", F.lit(0)).cast("bigint")
+    return index.drop("terms").join(by_row, "row", "left").select(
+        key, "n_words", n_hit.alias("n_hit"),
         F.coalesce("found", nothing).alias("items"),
         F.coalesce(F.array_except("almost", "found"), nothing).alias("near_items"),
-        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )

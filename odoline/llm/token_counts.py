@@ -66,7 +66,7 @@ def frequent_words(docs: DataFrame, n_words: int, column: str = "text") -> list[
     grouped = words.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
     sketches = grouped.agg(F.expr(f"approx_top_k_accumulate(word, {n_words * 4})").alias("sketch"))
     # Grouped by a constant, no sketches merge to no row instead of failing.
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {n_words * 4})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {n_words * 4})").alias("sketch"))
     row = merged.select(F.expr(f"approx_top_k_estimate(sketch, {n_words})").alias("top")).first()
     return [item["item"] for item in (row["top"] if row else None) or []]
 
