@@ -38,12 +38,20 @@ def term_days(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``part_`` columns split the increment over the counters: what each one
     rose, or its reading after a reset.  They may be negative.
     """
-    clean = clean_snapshots(raw, rules)
-    days = clean.groupBy(*TERM, "snapshot_date").agg(
+    days = read_days(clean_snapshots(raw, rules), rules=rules).join(readable_vehicles(raw), "vehicle_id", "left_semi")
+    return day_increments(days, rules=rules)
+
+
+def read_days(clean: DataFrame, *more: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The largest reading of each counter per term and report day (and ``more`` columns), NULL where none can be read."""
+    return clean.groupBy(*TERM, "snapshot_date", *more).agg(
         *[F.max(read_counter(c, rules.scale)).alias(COUNTER_PREFIX + c) for c in COUNTERS]
     )
-    days = days.join(readable_vehicles(raw), "vehicle_id", "left_semi")
-    in_order = Window.partitionBy(*TERM).orderBy("snapshot_date")
+
+
+def day_increments(days: DataFrame, *more: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Fill the readings of ``read_days`` and take increments, for each term (and ``more`` columns) on its own."""
+    in_order = Window.partitionBy(*TERM, *more).orderBy("snapshot_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = days.withColumns({c: F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.lit(0.0)) for c in READINGS})
     known = known.withColumn("km_total", F.round(_sum(READINGS), rules.scale))
