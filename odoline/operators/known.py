@@ -131,18 +131,20 @@ def earlier_terms_at_ages(terms: DataFrame, changes: DataFrame, ages: Sequence[i
     return counted.where("_probe").drop("_probe", "_at", "_step")
 
 
-def renewal_training_table(
-    registry: DataFrame, changes: DataFrame, raw: DataFrame, ages: Sequence[int], end: dt.date, grace_days: int = 30
-) -> DataFrame:
-    """What was known about each finished term at fixed ages, and whether it was renewed."""
-    renewed = F.coalesce(F.col("next_activation") <= F.date_add("expires_on", grace_days), F.lit(False))
-    outcomes = next_activation_from(registry, "expires_on").withColumn("renewed", renewed)
-    finished = outcomes.where(F.date_add("expires_on", grace_days) <= F.lit(end)).select(*TERM_KEY, "renewed")
+def terms_at_ages(terms: DataFrame, changes: DataFrame, raw: DataFrame, ages: Sequence[int]) -> DataFrame:
+    """Each registry term once per age, with what was known about it when it reached that age."""
     return (
-        earlier_terms_at_ages(finished, changes, ages)
+        earlier_terms_at_ages(terms, changes, ages)
         .join(distance_at_ages(raw, ages), [*TERM, "age"], "left")
         .join(revoked_at_ages(changes, ages), [*TERM_KEY, "age"], "left")
         .withColumn("known_on", F.date_add("activated_on", F.col("age")))
         .fillna(0, ["km_known", "reported_days"])
         .fillna(False, ["revoked_known"])
     )
+
+
+def with_outcome(registry: DataFrame, end: dt.date, grace_days: int = 30) -> DataFrame:
+    """The terms whose grace period is over by ``end``, and whether they were ``renewed`` within it."""
+    renewed = F.coalesce(F.col("next_activation") <= F.date_add("expires_on", grace_days), F.lit(False))
+    outcomes = next_activation_from(registry, "expires_on").withColumn("renewed", renewed).drop("next_activation")
+    return outcomes.where(F.date_add("expires_on", grace_days) <= F.lit(end))

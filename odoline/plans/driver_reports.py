@@ -50,8 +50,8 @@ def renewal_training_table(
 ) -> DataFrame:
     """Finished terms as they were known at fixed ages, and whether they were renewed, to learn renewals from."""
     changes = read_table(spark, data_dir, "enrolment_changes")
-    table = known.renewal_training_table(registry.registry_merge(changes), changes, read_snapshots(spark, data_dir), ages, end)
-    return table.select(
+    finished = known.with_outcome(registry.registry_merge(changes), end)
+    return known.terms_at_ages(finished, changes, read_snapshots(spark, data_dir), ages).select(
         *registry.TERM_KEY, "age", "known_on", "km_known", "reported_days", "last_reported_on",
         "earlier_terms", "revoked_known", "renewed",
     )

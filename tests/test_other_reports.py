@@ -8,9 +8,9 @@ import math
 from pyspark.sql import functions as F
 
 from odoline.model import DEFAULT_AS_OF, STATUS_COLUMNS
-from odoline.operators import changes, cleaning, linking, quality
+from odoline.operators import changes, cleaning, linking, quality, registry
 from odoline.plans import history, jobs, scoring_jobs, status, usage_reports
-from odoline.sources import publish_dated_table, read_snapshots, read_stage, write_stage
+from odoline.sources import publish_dated_table, read_snapshots, read_stage, read_table, write_stage
 from tests.helpers import as_multiset, spark_rows
 
 AS_OF = dt.date(2024, 1, 1)
@@ -148,6 +148,14 @@ def test_scores_are_probabilities(spark, medium_dir):
         assert n > 0 and 0.0 <= lo <= hi <= 1.0
 
 
+def test_every_running_term_has_one_renewal_score(spark, small_dir):
+    day = F.lit(DEFAULT_AS_OF)
+    terms = registry.registry_merge(read_table(spark, small_dir, "enrolment_changes"))
+    running = terms.where((F.col("activated_on") <= day) & (F.col("expires_on") > day)).select(*registry.TERM_KEY)
+    scored = scoring_jobs.renewal_propensity(spark, small_dir).select(*registry.TERM_KEY)
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, running.collect()))
+
+
 def test_kept_revocations_look_less_like_glitches(spark, medium_dir):
     scored = scoring_jobs.false_revocation_scoring(spark, medium_dir)
     kept = F.avg(F.when(F.col("reason") == "kept", F.col("glitch_probability")))
