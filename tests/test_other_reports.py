@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from odoline.model import DEFAULT_AS_OF, STATUS_COLUMNS
-from odoline.operators import changes, cleaning, linking, quality, registry
+from odoline.operators import changes, cleaning, linking, quality, registry, scoring
 from odoline.plans import history, jobs, scoring_jobs, status, usage_reports
 from odoline.sources import publish_dated_table, read_snapshots, read_stage, read_table, write_stage
 from tests.helpers import as_multiset, spark_rows
@@ -172,10 +172,28 @@ def test_forecast_and_anomalies_cover_their_rows(spark, medium_dir):
     assert forecast.where(F.col("vehicle_id") == mixed).count() == 0
     assert forecast.where(F.col("projected_km") < F.col("km_so_far") - 1e-6).count() == 0
     anomalies = scoring_jobs.counter_anomaly_scoring(spark, medium_dir)
-    assert anomalies.count() == status.usage_rows(read_snapshots(spark, medium_dir)).count()
+    single = read_snapshots(spark, medium_dir).where(~F.col("vehicle_id").eqNullSafe(mixed))
+    assert anomalies.count() == status.usage_rows(single).count() > 0
     assert anomalies.where(F.col("reset") & F.col("dip")).count() == 0
 
 
+def test_anomaly_scores_follow_the_vehicle(spark):
+    """Movements made up for the test: usual for one vehicle, abnormal for the other."""
+    moves = {"steady": [10.0] * 9 + [12.0] * 9 + [400.0], "wild": [10.0, 200.0, 400.0, 600.0, 800.0] * 4}
+    rows = [(v, "p", i, 0, "f", 0.0, -50.0 if i == 1 else km, km) for v, kms in moves.items() for i, km in enumerate(kms)]
+    columns = "vehicle string, provider string, snapshot_date int, ingest_run int, ingest_file string, km_tot double, km_delta double, km_increment double"
+    got = scoring.counter_anomalies(spark.createDataFrame(rows, columns), ["vehicle"]).collect()
+    for row in got:
+        kms = sorted(moves[row["vehicle"]])
+        middle = kms[(len(kms) - 1) // 2]
+        spread = sorted(abs(km - middle) for km in kms)[(len(kms) - 1) // 2]
+        score = abs(row["km_increment"] - middle) / (spread * 1.4826 + 1)
+        assert row["vehicle_median"] == middle and abs(row["score"] - score) < 0.001
+        assert row["anomalous"] == (row["vehicle"] == "steady" and row["km_increment"] == 400)
+        assert row["dip"] == (row["snapshot_date"] == 1) and not row["reset"]
+    assert len(got) == len(rows)
+
+
 def test_scan_follows_the_data_folder(spark, small_dir, medium_dir):
     small = jobs.scan_snapshots(spark, small_dir).count()
     medium = jobs.scan_snapshots(spark, medium_dir).count()
