@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odoline.llm.batches import free_name
+
 TURNS = "array<struct<role: string, text: string>>"
 
 #: By default the JSON reader takes no text above 20 million characters, and some that isn't JSON.
@@ -125,12 +127,14 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: tuple[L
     read = dict.fromkeys(
         (_steps(layout.messages[0]), MESSAGES) if layout.messages else _holder(p) for layout in layouts for p in layout.paths
     )
-    parts = {part: F.col(f"record_part_{i}") for i, part in enumerate(read)}
-    parsed = records.select(*kept, *[_read(F.col(f"`{column}`"), *part).alias(f"record_part_{i}") for i, part in enumerate(read)])
-    marked = parsed.withColumn("record_fingerprint", _fingerprint_of(parts, layouts))
+    names = {part: free_name(records.columns, f"record_part_{i}") for i, part in enumerate(read)}
+    parts = {part: F.col(name) for part, name in names.items()}
+    parsed = records.select(*kept, *[_read(F.col(f"`{column}`"), *part).alias(name) for part, name in names.items()])
+    mark = free_name(records.columns, "record_fingerprint")
+    marked = parsed.withColumn(mark, _fingerprint_of(parts, layouts))
     name, turns = F.lit(None).cast("string"), F.expr(f"CAST(array() AS {TURNS})")
     for layout in layouts:
-        matches = F.col("record_fingerprint") == fingerprint(layout.paths)
+        matches = F.col(mark) == fingerprint(layout.paths)
         name = F.when(matches, F.lit(layout.name)).otherwise(name)
         turns = F.when(matches, _turns_of(parts, layout)).otherwise(turns)
     return marked.select(*kept, name.alias("layout"), turns.cast(TURNS).alias("turns"))
@@ -163,10 +167,11 @@ def format_turns(chats: DataFrame, learned: str = "assistant") -> DataFrame:
     to learn, without their marks.  A chat without turns gives an empty text.
     """
     kept = [F.col(f"`{c}`") for c in chats.columns if c.lower() not in ("turns", "formatted", "loss_spans")]
+    marked = free_name(chats.columns, "safe_turns")
     safe = F.transform("turns", lambda t: F.struct(
         _escape_role(t["role"]).alias("role"), escape(t["text"]).alias("text"), (t["role"] == learned).alias("learned")
     ))
-    whole = F.transform("safe_turns", lambda t: F.concat(F.lit(BEGIN), t["role"], F.lit("\n"), t["text"], F.lit(END)))
+    whole = F.transform(marked, lambda t: F.concat(F.lit(BEGIN), t["role"], F.lit("\n"), t["text"], F.lit(END)))
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start: int, end: int>>)").alias("spans"))
 
     def step(state: Column, turn: Column) -> Column:
@@ -176,9 +181,9 @@ def format_turns(chats: DataFrame, learned: str = "assistant") -> DataFrame:
         spans = F.when(turn["learned"], F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct((end + len(END)).alias("at"), spans.alias("spans"))
 
-    return chats.select(*kept, safe.alias("safe_turns")).select(
+    return chats.select(*kept, safe.alias(marked)).select(
         *kept, F.array_join(whole, "").alias("formatted"),
-        F.aggregate("safe_turns", start, step, lambda s: s["spans"]).alias("loss_spans"),
+        F.aggregate(marked, start, step, lambda s: s["spans"]).alias("loss_spans"),
     )
 
 
@@ -195,3 +200,27 @@ def read_turns(formatted: Column) -> Column:
 def read_learned(formatted: Column, spans: Column) -> Column:
     """The texts under the loss mask, unescaped, in order."""
     return F.transform(spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["end"] - s["start"])))
+
+
+def training_digests(records: DataFrame, key: str, column: str = "record") -> DataFrame:
+    """Digests of what the training text of every record holds, read back from that text.
+
+    ``key``, n_turns, turns_sha256 (role and text of each turn, a line each),
+    loss_chars and loss_sha256 (all text to learn), formatted_chars.  A record
+    of which no turn can be read is an error, so none is lost unseen.
+    """
+    name = F.coalesce(F.col(f"`{key}`").cast("string"), F.lit("NULL"))
+    unread = F.raise_error(F.concat(F.lit("No turns could be read from record "), name))
+    chats = canonical_turns(records.select(key, column), column)
+    formatted = format_turns(chats.withColumn("turns", F.when(F.size("turns") > 0, F.col("turns")).otherwise(unread)))
+    read = formatted.select(
+        key, "formatted", read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(read_learned(F.col("formatted"), F.col("loss_spans")), "").alias("learned"),
+    )
+    line = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    return read.select(
+        key, F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )

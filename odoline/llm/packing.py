@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoline.llm.batches import map_texts
+from odoline.llm.batches import free_name, map_texts
 from odoline.llm.tokenizers_io import byte_level_ids
 from odoline.sources.tables import write_scratch
 
@@ -177,21 +177,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     return map_texts(docs, cut, {"piece": "int", "start": "bigint", "length": "bigint", "ids": "binary"}, column)
 
 
-def numbered_by_length(pieces: DataFrame, order: list[str]) -> DataFrame:
+def numbered_by_length(pieces: DataFrame, order: list[str], rank: str = "rank") -> DataFrame:
     """``pieces`` with ``rank``: numbers from 0 without gaps among the pieces of each length.
 
     Each length is dealt over buckets by a hash of the ``order`` columns,
     so a length that many pieces share is numbered by many tasks.
     """
     buckets = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = dealt.groupBy("length", "bucket").count().select(
-        "length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
+    bucket, base = free_name(pieces.columns, "bucket"), free_name(pieces.columns, "base")
+    dealt = pieces.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    before = Window.partitionBy("length").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    bases = dealt.groupBy("length", bucket).count().select(
+        "length", bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(base)
     )
-    within = Window.partitionBy("length", "bucket").orderBy(*order)
-    numbered = dealt.withColumn("place", F.row_number().over(within) - 1)
-    return numbered.join(bases, ["length", "bucket"]).withColumn("rank", F.col("base") + F.col("place")).drop("bucket", "base", "place")
+    within = Window.partitionBy("length", bucket).orderBy(*order)
+    numbered = dealt.withColumn(rank, F.row_number().over(within) - 1)
+    return numbered.join(bases, ["length", bucket]).withColumn(rank, F.col(base) + F.col(rank)).drop(bucket, base)
 
 
 def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame:
@@ -200,7 +201,7 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
     ``pieces`` is a written table with a ``length`` of 1 to ``capacity``;
     it is read three times.  ``order`` columns decide which of equally long
     pieces goes where; full repeats of a row may take each other's place.
-    An empty table gives an empty result.
+    An empty table gives an empty result.  Columns named like the new ones are replaced.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -212,13 +213,14 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
         plan, "length bigint, rank_from bigint, rank_to bigint, sequence_from bigint, per_sequence bigint, first_offset bigint"
     )
     # A plan has a few placements for each length, so at most some thousand rows.
-    numbered = numbered_by_length(pieces, order)
-    within = (F.col("rank") >= F.col("rank_from")) & (F.col("rank") < F.col("rank_to")) & (numbered["length"] == places["length"])
-    at = F.col("rank") - F.col("rank_from")
+    rank = free_name([*pieces.columns, *places.columns], "rank")
+    numbered = numbered_by_length(pieces, order, rank)
+    at = numbered[rank] - places["rank_from"]
+    within = (at >= 0) & (numbered[rank] < places["rank_to"]) & (numbered["length"] == places["length"])
     return numbered.join(F.broadcast(places), within).select(
-        *[numbered[c] for c in pieces.columns],
-        (F.col("sequence_from") + F.floor(at / F.col("per_sequence"))).cast("bigint").alias("sequence_id"),
-        (F.col("first_offset") + (at % F.col("per_sequence")) * numbered["length"]).cast("bigint").alias("offset"),
+        *[numbered[f"`{c}`"] for c in pieces.columns if c.lower() not in ("sequence_id", "offset")],
+        (places["sequence_from"] + F.floor(at / places["per_sequence"])).cast("bigint").alias("sequence_id"),
+        (places["first_offset"] + (at % places["per_sequence"]) * numbered["length"]).cast("bigint").alias("offset"),
     )
 
 

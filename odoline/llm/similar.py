@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from odoline.llm.batches import map_texts, pieces, whole_text
 from odoline.llm.words import word_hashes
 from odoline.operators.components import connected_components
+from odoline.operators.lookup import look_up
 from odoline.sources.tables import write_scratch
 
 SHINGLE_WORDS = 5
@@ -280,6 +281,19 @@ def similar_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
     return links
 
 
+def _with_smallest(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with component_id, the smallest ``doc`` in their node's component; NULL without a node.
+
+    Copies are counted before anything is joined, and groups of any size are spread over all tasks.
+    """
+    copies = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies"))
+    placed = copies.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = write_scratch(placed, "placed")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("nodes"))
+    labelled = look_up(placed.select("component", "node", "copies"), smallest, "component", "nodes", placed.count())
+    return look_up(rows, write_scratch(labelled.drop("component"), "labelled"), "node", "copies", rows.count())
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
     """``key``, n_shingles and component_id for every document.
 
@@ -291,9 +305,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -
     postings = write_scratch(shared_postings(docs, frequency_classes(described), column), "postings")
     sets = write_scratch(_sets_of(docs, key, described, postings.select("node").distinct(), column), "sets")
     components = connected_components(similar_pairs(postings, sets))
-    rows = described.where("counts IS NULL").join(components, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
-    smallest = rows.where("node IS NOT NULL").groupBy("component").agg(F.min("doc").alias("component_id"))
-    return rows.join(smallest, "component", "left").select(
+    rows = described.where("counts IS NULL").select("doc", "node", "n_shingles")
+    return _with_smallest(rows, components).select(
         F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
     )
