@@ -42,9 +42,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages in a twentieth of their words or more."""
+    """Drop documents that repeat benchmark passages in a twentieth of their words or more.
+
+    Their ids are written first: Spark then knows how many there are, and moves
+    the texts only if the list is too long to send to every task.
+    """
     found = contamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    spoiled = found.where("contaminated").select("doc_id").distinct()
+    spoiled = write_scratch(found.where("contaminated").select("doc_id").distinct(), "spoiled")
     return docs.join(spoiled, "doc_id", "left_anti").select(docs.columns)
 
 
