@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from odoline.functions import read_counter
 from odoline.model import COUNTER_PREFIX, COUNTERS, DEFAULT_RULES, TOTALS, Rules
 from odoline.operators.cleaning import clean_snapshots
+from odoline.operators.heat import join_spread
 
 TERM = ("vehicle_id", "activated_on")
 CLASS = ("vehicle_category", "fuel_type", "emission_class")
@@ -38,8 +39,8 @@ def term_days(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``part_`` columns split the increment over the counters: what each one
     rose, or its reading after a reset.  They may be negative.
     """
-    days = read_days(clean_snapshots(raw, rules), rules=rules).join(readable_vehicles(raw), "vehicle_id", "left_semi")
-    return day_increments(days, rules=rules)
+    days = read_days(clean_snapshots(raw, rules), rules=rules)
+    return day_increments(join_spread(days, readable_vehicles(raw), "vehicle_id", raw.count()), rules=rules)
 
 
 def read_days(clean: DataFrame, *more: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from odoline.model import DEFAULT_RULES, Rules
 from odoline.operators.cleaning import clean_snapshots
 from odoline.operators.corrected import READINGS, TERM, day_increments, read_days
+from odoline.operators.heat import join_spread
 from odoline.operators.registry import TERM_KEY, next_activation_from
 
 #: A month is closed on this day of a later month.
@@ -25,15 +26,16 @@ CLOSING_DAY = 5
 CLOSINGS = 4
 
 
-def days_by_load(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def days_by_load(raw: DataFrame, cuts: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Readings per term, report day and ``known_from``, the day from which they counted.
 
     That is the day of loading, or the later day on which the plate hash was
     first seen with a clear plate.  Rows without a load date are never known.
+    Vehicles are spread so that a task can hold its days once for each of ``cuts``.
     """
     seen = raw.where(F.col("plate").isNotNull()).groupBy("vehicle_id").agg(F.min("ingest_date").alias("readable_from"))
     days = read_days(clean_snapshots(raw, rules), "ingest_date", rules=rules)
-    both = days.join(seen, "vehicle_id").where(F.col("ingest_date").isNotNull() & F.col("readable_from").isNotNull())
+    both = join_spread(days, seen, "vehicle_id", raw.count() * cuts).where(F.col("ingest_date").isNotNull() & F.col("readable_from").isNotNull())
     return both.withColumn("known_from", F.greatest("ingest_date", "readable_from")).drop("ingest_date", "readable_from")
 
 
@@ -52,7 +54,7 @@ def month_restatements(raw: DataFrame, final_days: DataFrame, scale: int = 2) ->
     last = F.max("snapshot_date").over(Window.partitionBy(*TERM))
     first_closing = _month(F.add_months(F.date_sub("known_from", CLOSING_DAY), 1))
     start = F.greatest(first_closing, F.add_months(_month("snapshot_date"), 1))
-    spans = days_by_load(raw).withColumns({"_from": start, "_to": F.add_months(_month(last), CLOSINGS)})
+    spans = days_by_load(raw, CLOSINGS).withColumns({"_from": start, "_to": F.add_months(_month(last), CLOSINGS)})
     each = spans.where(F.col("_from") <= F.col("_to")).withColumn(
         "closing", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH")))
     )
@@ -85,7 +87,7 @@ def _at_ages(rows: DataFrame, known_from: str, ages: Sequence[int]) -> DataFrame
 
 def distance_at_ages(raw: DataFrame, ages: Sequence[int], scale: int = 2) -> DataFrame:
     """Distance and report days of each term as known when it reached each age."""
-    days = _at_ages(days_by_load(raw), "known_from", ages).groupBy(*TERM, "age", "snapshot_date").agg(
+    days = _at_ages(days_by_load(raw, len(ages)), "known_from", ages).groupBy(*TERM, "age", "snapshot_date").agg(
         *[F.max(c).alias(c) for c in READINGS]
     )
     return day_increments(days, "age").groupBy(*TERM, "age").agg(

@@ -62,6 +62,7 @@ def test_restatements_match_runs_over_what_was_loaded(spark, data_root, data):
             km, vehicles = wanted.get(r["month"], (0.0, 0))
             assert (r["km_known"], r["vehicles_known"]) == (pytest.approx(km, abs=0.011), vehicles), r
             assert r["vehicles_known"] <= r["vehicles_final"]
+    raw.unpersist()
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
@@ -83,6 +84,8 @@ def test_training_rows_match_runs_over_what_was_loaded(spark, data_root, data):
             assert r["earlier_terms"] == sum(t["activated_on"] < r["activated_on"] for t in own), r
             same = [t for t in own if (t["provider"], t["activated_on"]) == (r["provider"], r["activated_on"])]
             assert r["revoked_known"] == any(t["revoked_on"] is not None for t in same), r
+    raw.unpersist()
+    changes.unpersist()
 
 
 def test_earlier_terms_follow_late_loads_and_deletions(spark):
