@@ -11,8 +11,8 @@ from odoline.model import DEFAULT_AS_OF, DEFAULT_RULES, STATUS_COLUMNS, VEHICLE,
 from odoline.operators import changes
 from odoline.plans import status
 from odoline.sources import publish_table, read_snapshots
-from odoline.sources.batches import KeyedResults, ddl, same_keys
-from odoline.sources.tables import dated_table_name, new_version, work_root
+from odoline.sources.batches import KeyedResults, ddl
+from odoline.sources.tables import dated_table_name, new_version, work_root, write_scratch
 
 DEFAULT_CUTOFF_A = dt.date(2023, 6, 30)
 DEFAULT_CUTOFF_B = dt.date(2023, 12, 31)
@@ -50,17 +50,34 @@ def anonymised_status_export(
     )
 
 
-def write_status(table: KeyedResults, snapshots: DataFrame, as_of: dt.date, batch_id: int, touched: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Add to a status table the status of the ``touched`` vehicles, each from its whole history in ``snapshots``.
+def write_status(
+    table: KeyedResults, snapshots: DataFrame, as_of: dt.date, batch_id: int, touched: DataFrame | None = None, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Add to a status table the status of the ``touched`` vehicles (all, if None), each from its whole history in ``snapshots``.
 
     A vehicle's status depends on its own rows alone, so the others keep what
     earlier batches stored for them.  The same batch again takes its own place.
     """
-    vehicles = touched.select(*VEHICLE).distinct()
-    rows = snapshots.join(vehicles, same_keys(snapshots, vehicles, VEHICLE), "left_semi")
+    if touched is None:
+        vehicles, rows = snapshots.select(*VEHICLE).distinct(), snapshots
+    else:
+        vehicles = write_scratch(touched.select(*VEHICLE).distinct(), "touched_vehicles")
+        rows = rows_of(snapshots, vehicles)
     table.write(status.subscription_status(rows, as_of, rules).select(*STATUS_COLUMNS), vehicles, batch_id)
 
 
+def rows_of(snapshots: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The rows of some vehicles, found by a 64-bit hash of the key.
+
+    Written hashes are so small that Spark sends them to the rows, even for
+    many vehicles, and leaves the wide rows where they are.  Should two
+    vehicles share a hash, the other's results are computed as well; readers
+    of a status table pass over results of vehicles that a batch doesn't cover.
+    """
+    hashes = write_scratch(vehicles.select(F.xxhash64(*VEHICLE).alias("vehicle_hash")), "vehicle_hashes")
+    return snapshots.join(hashes, F.xxhash64(*[snapshots[k] for k in VEHICLE]) == hashes["vehicle_hash"], "left_semi")
+
+
 def incremental_status(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF_A, as_of: dt.date = DEFAULT_AS_OF, folder: str | None = None
 ) -> DataFrame:
@@ -72,7 +89,7 @@ def incremental_status(
     folder = folder or f"{work_root(spark)}/status_tables/{new_version()}"
     table = KeyedResults(folder, VEHICLE, ddl(status.subscription_status(raw, as_of, policy=None)))
     early = changes.cut(raw, cutoff)
-    write_status(table, early, as_of, 0, early)
+    write_status(table, early, as_of, 0)
     write_status(table, raw, as_of, 1, raw.where(F.col("ingest_date") > F.lit(cutoff)))
     return table.current(spark).select(
         "vehicle_id", "provider", "snapshot_date", "ingest_run", "revoked_on", "km_lifetime",
