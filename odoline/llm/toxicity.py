@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoline.llm.batches import map_texts, whole_text
+from odoline.sources.tables import write_scratch
 
 # Look-alikes and the Latin letters they imitate: Cyrillic, Greek, then digits and signs.
 IMITATIONS = "авекмнорстухіјѕ" "αβεικνορτυχ" "013457@$"
@@ -178,6 +179,8 @@ def fit_lexicon(
     chance = F.pmod(F.xxhash64(key), F.lit(1_000_000))
     chosen = known.where(chance < int(share * 1_000_000)).withColumn("text_no", F.xxhash64(whole_text()))
     chosen = chosen.dropDuplicates(["text_no", label]).withColumn("fold_no", F.pmod(F.xxhash64("text_no"), F.lit(4)))
+    # Learning reads the chosen texts four times; written once, they are found and moved once.
+    chosen = write_scratch(chosen.select("text", label, "fold_no"), "toxicity_examples")
     for_words, for_scores = chosen.where("fold_no > 0"), chosen.where("fold_no = 0")
     n = {r[0]: r[1] for r in for_words.groupBy(F.col(label).cast("int")).count().collect()}
     toxic_texts, clean_texts = n.get(1, 0) + 1, n.get(0, 0) + 1

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from odoline.llm import toxicity
 from odoline.llm.jobs import document_toxicity
 from odoline.llm.toxicity import fit_lexicon, fold, score_toxicity
 from odoline.sources.tables import read_table
@@ -45,6 +46,15 @@ def test_made_up_stems_are_learned_with_their_exceptions(spark):
     assert [r["predicted"] for r in scored if r["doc_id"] >= 1000] == [1, 0, 0, 0]
 
 
+def test_chosen_texts_are_read_from_the_input_once(spark, monkeypatch):
+    learned = []
+    count = toxicity._document_counts
+    monkeypatch.setattr(toxicity, "_document_counts", lambda rows, *rest: learned.append(rows) or count(rows, *rest))
+    fit_lexicon(spark.createDataFrame(made_up(200, 3), "doc_id int, text string, toxic int"))
+    assert learned and all(rows.inputFiles() for rows in learned)
+    assert not any("Exchange" in rows._jdf.queryExecution().executedPlan().toString() for rows in learned)
+
+
 def test_without_examples_every_score_is_even(spark):
     docs = spark.createDataFrame([(1, "some text", 1)], "doc_id int, text string, toxic int")
     assert score_toxicity(docs, fit_lexicon(docs.where("false"))).first()["score"] == 0.5
