@@ -20,7 +20,7 @@ DEFAULT_CUTOFF_B = dt.date(2023, 12, 31)
 
 def state_at(snapshots: DataFrame, cutoff: dt.date, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Latest state of every subscription from the rows loaded by ``cutoff``."""
-    return changes.latest_subscription_state(status.subscription_status(changes.cut(snapshots, cutoff), as_of, rules))
+    return changes.latest_subscription_state(status.subscription_states(changes.cut(snapshots, cutoff), as_of, rules))
 
 
 def latest_subscription_state(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

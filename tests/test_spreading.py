@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from odoline.model import VEHICLE
-from odoline.operators import corrected, heat, known
+from odoline.model import DEFAULT_AS_OF, VEHICLE
+from odoline.operators import changes, corrected, heat, known
 from odoline.plans import history, scoring_jobs, status
 from odoline.sources import read_snapshots
+from tests.helpers import as_multiset, spark_rows
 from tests.rows import frame, snapshot
 
 
@@ -42,6 +43,16 @@ def test_report_days_are_spread_for_every_cut(spark, small_dir, one_partition, m
     assert known.days_by_load(raw, 4).rdd.getNumPartitions() == -(-rows * 4 // 50)
 
 
+def test_states_move_one_total_for_ten_counters(spark, medium_dir):
+    raw = read_snapshots(spark, medium_dir)
+    narrow = status.subscription_states(raw, DEFAULT_AS_OF)
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    moved = plan[: plan.index("Exchange hashpartitioning")]
+    assert "km_tot" in moved and "a1_u_eco" not in moved and plan.count("Exchange hashpartitioning") == 1
+    full = changes.latest_subscription_state(status.subscription_status(raw, DEFAULT_AS_OF))
+    assert as_multiset(spark_rows(changes.latest_subscription_state(narrow))) == as_multiset(spark_rows(full))
+
+
 def test_rows_of_vehicles_with_missing_classes(spark):
     """Made-up vehicles that differ in a missing class only."""
     raw = frame(spark, [snapshot(emission_class=None), snapshot(), snapshot(vehicle_id=None), snapshot(emission_class=None)])
