@@ -24,7 +24,7 @@ def state_at(snapshots: DataFrame, cutoff: dt.date, as_of: dt.date, rules: Rules
 
 
 def latest_subscription_state(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return changes.latest_subscription_state(status.subscription_status(read_snapshots(spark, data_dir), as_of))
+    return changes.latest_subscription_state(status.subscription_states(read_snapshots(spark, data_dir), as_of))
 
 
 def status_change_report(
