@@ -4,9 +4,9 @@ The status job reads an unreadable counter as zero, which looks like a box
 reset and can count a year's distance twice.  Here a counter that can't be
 read keeps the last value that could be, within its term.
 
-Rows are first reduced to one per term and day, on the map side, so copies
-of a row and the many cars behind one plate hash cost little: a hash can't
-have more rows left than there are pairs of an activation and a report day.
+Rows are moved once, spread by term: the many cars behind the hash of
+unreadable plates have as many terms as there are activation days, so no
+task gets them all.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from odoline.functions import read_counter
 from odoline.model import COUNTER_PREFIX, COUNTERS, DEFAULT_RULES, TOTALS, Rules
 from odoline.operators.cleaning import clean_snapshots
-from odoline.operators.heat import join_spread
+from odoline.operators.heat import partitions_for
 
 TERM = ("vehicle_id", "activated_on")
 CLASS = ("vehicle_category", "fuel_type", "emission_class")
@@ -39,8 +39,21 @@ def term_days(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``part_`` columns split the increment over the counters: what each one
     rose, or its reading after a reset.  They may be negative.
     """
-    days = read_days(clean_snapshots(raw, rules), rules=rules)
-    return day_increments(join_spread(days, readable_vehicles(raw), "vehicle_id", raw.count()), rules=rules)
+    return day_increments(days_of_vehicles(raw, readable_vehicles(raw), raw.count(), rules=rules), rules=rules)
+
+
+def days_of_vehicles(raw: DataFrame, vehicles: DataFrame, rows: int, *more: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``read_days`` of the ``vehicles``, with their other columns, spread by term over partitions for ``rows`` rows.
+
+    Later steps on a term stay in these partitions, so ``rows`` is what they
+    will have to hold.  The vehicles are first brought to their terms, which
+    are few, so that the days needn't be gathered by vehicle.
+    """
+    clean = clean_snapshots(raw, rules)
+    parts = partitions_for(raw.sparkSession, rows)
+    terms = clean.select(*TERM).distinct().join(vehicles, "vehicle_id")
+    days = read_days(clean.repartition(parts, *TERM), *more, rules=rules)
+    return days.join(terms.repartition(parts, *TERM), list(TERM))
 
 
 def read_days(clean: DataFrame, *more: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoline.model import DEFAULT_RULES, Rules
-from odoline.operators.cleaning import clean_snapshots
-from odoline.operators.corrected import READINGS, TERM, day_increments, read_days
-from odoline.operators.heat import join_spread
+from odoline.operators.corrected import READINGS, TERM, day_increments, days_of_vehicles
 from odoline.operators.registry import TERM_KEY, next_activation_from
 
 #: A month is closed on this day of a later month.
@@ -31,11 +29,11 @@ def days_by_load(raw: DataFrame, cuts: int, rules: Rules = DEFAULT_RULES) -> Dat
 
     That is the day of loading, or the later day on which the plate hash was
     first seen with a clear plate.  Rows without a load date are never known.
-    Vehicles are spread so that a task can hold its days once for each of ``cuts``.
+    Terms are spread so that a task can hold its days once for each of ``cuts``.
     """
     seen = raw.where(F.col("plate").isNotNull()).groupBy("vehicle_id").agg(F.min("ingest_date").alias("readable_from"))
-    days = read_days(clean_snapshots(raw, rules), "ingest_date", rules=rules)
-    both = join_spread(days, seen, "vehicle_id", raw.count() * cuts).where(F.col("ingest_date").isNotNull() & F.col("readable_from").isNotNull())
+    days = days_of_vehicles(raw, seen, raw.count() * cuts, "ingest_date", rules=rules)
+    both = days.where(F.col("ingest_date").isNotNull() & F.col("readable_from").isNotNull())
     return both.withColumn("known_from", F.greatest("ingest_date", "readable_from")).drop("ingest_date", "readable_from")
 
 

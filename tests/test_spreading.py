@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ def test_report_days_are_spread_for_every_cut(spark, small_dir, one_partition, m
     assert known.days_by_load(raw, 4).rdd.getNumPartitions() == -(-rows * 4 // 50)
 
 
+def test_unreadable_plates_are_spread_by_term(spark, one_partition, monkeypatch):
+    """Made-up cars without a clear plate share one hash, but not their activation days."""
+    monkeypatch.setattr(heat.partitions_for, "__defaults__", (heat.HotKeyPolicy(rows_per_partition=10),))
+    text = lambda year, n: f"{n % 28 + 1:02d}-{n // 28 + 1:02d}-{year}"
+    terms = [dict(enrolled_on=text(2021, n), activated_on=text(2021, n), expires_on=text(2022, n)) for n in range(200)]
+    cars = [snapshot(vehicle_id="unreadable", plate=None, snapshot_date=dt.date(2022, 1, 1), **t) for t in terms]
+    raw = frame(spark, [*cars, snapshot(plate="PL1", reading=7)])
+    placed = []
+    read_days = corrected.read_days
+    monkeypatch.setattr(corrected, "read_days", lambda rows, *more, **k: placed.append(rows) or read_days(rows, *more, **k))
+    assert [r["vehicle_id"] for r in corrected.term_days(raw).collect()] == ["V1"]
+    assert [r["km_a1_u_eco"] for r in known.days_by_load(raw, 1).collect()] == [7.0]
+    for rows in placed:
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 201 and max(sizes) < 40
+
+
 def test_states_move_one_total_for_ten_counters(spark, medium_dir):
     raw = read_snapshots(spark, medium_dir)
     narrow = status.subscription_states(raw, DEFAULT_AS_OF)
