@@ -37,6 +37,11 @@ def test_status_rows_are_spread_by_their_number(spark, small_dir, one_partition)
     assert placed.count() == placed.select(*VEHICLE).distinct().count()
 
 
+def test_wide_rows_get_smaller_partitions(spark):
+    wide, narrow = heat.partitions_for(spark, 6_000_000, heat.DEFAULT_POLICY), heat.partitions_for(spark, 6_000_000)
+    assert (wide, narrow) == (200, 60)
+
+
 def test_report_days_are_spread_for_every_cut(spark, small_dir, one_partition, monkeypatch):
     monkeypatch.setattr(heat.partitions_for, "__defaults__", (heat.HotKeyPolicy(rows_per_partition=50),))
     raw = read_snapshots(spark, small_dir)
