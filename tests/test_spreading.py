@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from odoline.model import DEFAULT_AS_OF, VEHICLE
-from odoline.operators import changes, corrected, heat, known
+from odoline.operators import changes, corrected, heat, known, terms
 from odoline.plans import history, scoring_jobs, status
 from odoline.sources import read_snapshots
 from tests.helpers import as_multiset, spark_rows
@@ -67,6 +67,26 @@ def test_unreadable_plates_are_spread_by_term(spark, one_partition, monkeypatch)
         assert sum(sizes) == 201 and max(sizes) < 40
 
 
+def test_rows_carry_no_sets_of_terms(spark):
+    """Made-up rows of two subscriptions, one without a provider, with repeated dates."""
+    day = lambda n: dt.date(2021, 1, n) if n else None
+    dates = [(1, 2, None), (1, 2, None), (1, 3, None), (2, 3, None), (1, 2, 5), (1, 2, 7), (4, 5, 7), (4, 5, 7)]
+    rows = [
+        ("V1", "M1", "private", "petrol", "E5", provider, day(enrolled), day(activated), day(20), day(revoked), n / 10, 1, 365)
+        for provider in ("P1", None) for n, (enrolled, activated, revoked) in enumerate(dates)
+    ]
+    rows.append(("V1", "M1", "private", "petrol", "E5", "P2", day(1), day(2), day(20), day(9), 0.5, 1, 365))
+    dated = ", ".join(f"{c} date" for c in ("enrolled_on", "activated_on", "expires_on", "revoked_on"))
+    keys = ", ".join(f"{c} string" for c in (*VEHICLE, "provider"))
+    df = spark.createDataFrame(rows, f"{keys}, {dated}, completion_ratio double, served_days int, term_days int")
+    counted = terms.attach_counts_by_window(df)
+    assert "collect_set" not in counted._jdf.queryExecution().executedPlan().toString()
+    counts = {(r["provider"], r["term_count"], r["revocation_count"]) for r in counted.collect()}
+    assert counts == {("P1", 3, 2), ("P2", 0, 1), (None, 0, 0)}
+    joined = terms.attach_counts_by_join(df).select(*counted.columns)
+    assert as_multiset(spark_rows(counted)) == as_multiset(spark_rows(joined))
+
+
 def test_states_move_one_total_for_ten_counters(spark, medium_dir):
     raw = read_snapshots(spark, medium_dir)
     narrow = status.subscription_states(raw, DEFAULT_AS_OF)
