@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from odoline.operators import reports
 from odoline.plans import status
 from odoline.sources import read_snapshots
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """A table that other tests left cached would be read from memory, not by a scan of its own."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
